@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.star import DEFAULT_AS_OF, Landing, Star
 from ridelake.plans import audits, pipeline, rides, riders, spend, stations
-from ridelake.session import lake_root
+from ridelake.operators import upsert
+from ridelake.session import lake_root, source_tag, stream_checkpoint
 from ridelake.sources import archives
+from ridelake.streaming import archives as stream_archives
+from ridelake.streaming import trips as stream_trips
+from ridelake.streaming.common import entity_stream, run_until_caught_up
 from ridelake.sources.landing import read_landing
 from ridelake.sources.tables import path_overwrite, table_overwrite, write_version
 from ridelake.specs import ENTITIES, GOLD_PAYMENTS, GOLD_STATIONS, GOLD_TRIPS, GOLD_USERS
@@ -277,3 +281,80 @@ def zip_archives_to_bronze(spark: SparkSession, source_dir: str, root: str | Non
     rows = archives.archive_trip_rows(trip_archives(spark, source_dir))
     path = path_overwrite(rows, f"{lake_root(spark, root)}/bronze/bronze_archive_trips")
     return spark.read.parquet(path)
+
+
+def _stream_paths(spark: SparkSession, job: str, source_dir: str, root: str | None) -> tuple[str, str]:
+    """Sink folder and checkpoint of one streaming job over one source folder."""
+    tag = source_tag(source_dir)
+    return f"{lake_root(spark, root)}/streams/{job}-{tag}", stream_checkpoint(spark, job, source_dir)
+
+
+def archive_incremental_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load archives not loaded before into bronze, resumable; returns the whole bronze archive dataset."""
+    sink, checkpoint = _stream_paths(spark, "archive_incremental_load", source_dir, root)
+    stream = stream_archives.archive_stream(spark, source_dir, glob="trip_archives.parquet")
+    run_until_caught_up(stream_archives.start_archive_ingest(stream, sink, checkpoint, available_now=True))
+    return stream_archives.archive_rows_result(spark, sink)
+
+
+def streaming_archive_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Continuous archive ingest, drained until caught up and stopped; restartable from its checkpoint."""
+    sink, checkpoint = _stream_paths(spark, "streaming_archive_ingest", source_dir, root)
+    stream = stream_archives.archive_stream(spark, source_dir, glob="trip_archives.parquet")
+    run_until_caught_up(stream_archives.start_archive_ingest(stream, sink, checkpoint, available_now=False))
+    return stream_archives.archive_rows_result(spark, sink)
+
+
+def trips_batch_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish gold_trips from the sources, then merge the archive batch into it by trip_id."""
+    lake = lake_root(spark, root)
+    src = landing(spark, source_dir)
+    table_overwrite(pipeline.gold_tables(spark, src, DEFAULT_AS_OF)[GOLD_TRIPS], GOLD_TRIPS, lake, recreate=True)
+    batch = archives.archive_trip_rows(trip_archives(spark, source_dir))
+    return upsert.merge_trips(spark, batch, src.riders, lake, DEFAULT_AS_OF)
+
+
+def _trips_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return entity_stream(spark, source_dir, "trips", glob="trips.parquet")
+
+
+def streaming_station_hourly_starts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "streaming_station_hourly_starts", source_dir, root)
+    run_until_caught_up(stream_trips.start_station_hourly_starts(_trips_stream(spark, source_dir), sink, checkpoint))
+    return stream_trips.station_hourly_starts_result(spark, sink, checkpoint)
+
+
+def streaming_sliding_ride_time(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "streaming_sliding_ride_time", source_dir, root)
+    run_until_caught_up(stream_trips.start_sliding_ride_time(_trips_stream(spark, source_dir), sink, checkpoint))
+    return stream_trips.sliding_ride_time_result(spark, sink, checkpoint)
+
+
+def streaming_rider_sessions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "streaming_rider_sessions", source_dir, root)
+    run_until_caught_up(stream_trips.start_rider_sessions(_trips_stream(spark, source_dir), sink, checkpoint))
+    return stream_trips.rider_sessions_result(spark, sink, checkpoint)
+
+
+def streaming_trip_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "streaming_trip_dedup", source_dir, root)
+    run_until_caught_up(stream_trips.start_trip_dedup(_trips_stream(spark, source_dir), sink, checkpoint))
+    return spark.read.parquet(sink)
+
+
+def streaming_daily_spend(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "streaming_daily_spend", source_dir, root)
+    payments = entity_stream(spark, source_dir, "payments", glob="payments.parquet")
+    run_until_caught_up(stream_trips.start_daily_spend(payments, sink, checkpoint))
+    return stream_trips.daily_spend_result(spark, sink, checkpoint)
+
+
+def streaming_fact_trips(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "streaming_fact_trips", source_dir, root)
+    quarantine = sink + "-quarantine"
+    riders_table = landing(spark, source_dir).riders
+    query = stream_trips.start_fact_trips(
+        _trips_stream(spark, source_dir), riders_table, sink, quarantine, checkpoint, DEFAULT_AS_OF
+    )
+    run_until_caught_up(query)
+    return stream_trips.fact_trips_result(spark, sink)
