@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.star import DEFAULT_AS_OF, Landing, Star
-from ridelake.plans import audits, pipeline, rides, riders, spend, stations
-from ridelake.operators import upsert
+from ridelake.plans import approx, audits, pipeline, rides, riders, spend, stations
+from ridelake.operators import learn, upsert
 from ridelake.session import lake_root, source_tag, stream_checkpoint
 from ridelake.sources import archives
 from ridelake.streaming import archives as stream_archives
@@ -358,3 +358,51 @@ def streaming_fact_trips(spark: SparkSession, source_dir: str, root: str | None
     )
     run_until_caught_up(query)
     return stream_trips.fact_trips_result(spark, sink)
+
+
+# Approximate, sampled and graph questions -----------------------------------
+
+def approx_distinct_riders_per_station_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_riders_per_station_month(star(spark, source_dir))
+
+
+def approx_duration_quantiles_per_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles_per_station(star(spark, source_dir))
+
+
+def approx_top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_routes(star(spark, source_dir))
+
+
+def sampled_ride_time_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.sampled_ride_time_by_weekday(star(spark, source_dir))
+
+
+def station_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.station_pagerank(star(spark, source_dir))
+
+
+def station_route_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.station_route_components(star(spark, source_dir))
+
+
+# Learning -------------------------------------------------------------------
+
+def membership_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learn.membership_classifier(star(spark, source_dir))
+
+
+def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learn.trip_duration_model(star(spark, source_dir))
+
+
+def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learn.station_demand_forecast(star(spark, source_dir))
+
+
+def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learn.churn_prediction(star(spark, source_dir))
+
+
+def station_zones_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learn.station_zones(star(spark, source_dir))
