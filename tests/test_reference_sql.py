@@ -1,5 +1,7 @@
 """Every query with reference SQL returns the same rows as DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from ridelake import jobs
@@ -10,9 +12,12 @@ from tests.conftest import data_dir
 REFERENCES = reference_queries()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCES))
-def test_matches_reference(spark, name):
-    folder = data_dir("sf0.01")
+def test_matches_reference(spark, name, scale):
+    folder = data_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     actual = getattr(jobs, name)(spark, folder).toPandas()
     expected = duck_connection(folder).execute(REFERENCES[name]).df()
     assert_same_rows(actual, expected)
