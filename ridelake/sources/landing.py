@@ -40,14 +40,33 @@ def entity_path(root: str, entity: str, fmt: str) -> str:
     return f"{root.rstrip('/')}/{entity}{suffix}"
 
 
+FACT_ENTITIES = ("trips", "payments")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster's parallelism.
+
+    A fact landed as one large unsplittable file scans in a single task, which
+    then parses, joins and pre-aggregates every row alone.  A round-robin
+    repartition lets every core share that work.  Inputs large enough to scan
+    into many partitions are returned unchanged, so this never adds a shuffle
+    at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_entity(spark: SparkSession, root: str, entity: str, fmt: str = "parquet") -> DataFrame:
-    """One landed source with its fields named by position."""
+    """One landed source with its fields named by position; facts are spread over the cluster."""
     names = [c.name for c in ENTITY_COLUMNS[entity]]
     path = entity_path(root, entity, fmt)
     if fmt == "csv":
-        return csv_scan(spark, path, names)
-    df = spark.read.format(fmt).load(path)
-    return name_columns(df, names).select(*[df_col for df_col in names])
+        df = csv_scan(spark, path, names)
+    else:
+        df = name_columns(spark.read.format(fmt).load(path), names)
+    return spread(df) if entity in FACT_ENTITIES else df
 
 
 def read_landing(spark: SparkSession, root: str, fmt: str = "parquet") -> Landing:
