@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.star import DEFAULT_AS_OF, Landing, Star
 from ridelake.plans import approx, audits, pipeline, rides, riders, spend, stations
 from ridelake.operators import learn, upsert
-from ridelake.session import lake_root, source_tag, stream_checkpoint
+from ridelake.session import lake_root, materialize, source_tag, stream_checkpoint
 from ridelake.sources import archives
 from ridelake.streaming import archives as stream_archives
 from ridelake.streaming import trips as stream_trips
 from ridelake.streaming.common import entity_stream, run_until_caught_up
-from ridelake.sources.landing import read_landing
-from ridelake.sources.tables import path_overwrite, table_overwrite, write_version
+from ridelake.sources.landing import entity_path, read_landing
+from ridelake.sources.tables import fingerprint, path_overwrite, table_overwrite, write_version
 from ridelake.specs import ENTITIES, GOLD_PAYMENTS, GOLD_STATIONS, GOLD_TRIPS, GOLD_USERS
 
 LANDING_FORMAT = "parquet"
@@ -33,8 +33,42 @@ def landing(spark: SparkSession, source_dir: str) -> Landing:
     return read_landing(spark, source_dir, LANDING_FORMAT)
 
 
+_STARS: dict[tuple, Star] = {}
+
+
+def materialize_spread(df: DataFrame) -> DataFrame:
+    """Materialize a fact; if the adaptive planner packed it into fewer partitions
+    than the cluster has cores (small inputs only), store it spread out instead."""
+    stored = materialize(df)
+    if stored.rdd.getNumPartitions() < spark_parallelism(df):
+        stored = materialize(stored.repartition(spark_parallelism(df)))
+    return stored
+
+
+def spark_parallelism(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def star(spark: SparkSession, source_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> Star:
-    return Star.build(landing(spark, source_dir), as_of)
+    """The gold star of the sources under ``source_dir``, built once and reused.
+
+    The four gold tables are built from the landed text (with their NOT NULL
+    guards) and materialized with a reliable checkpoint, so every question
+    reads typed columns instead of parsing the sources again.  A star is
+    reused within the application while the landed files are unchanged
+    (same paths, sizes and modification times).
+    """
+    paths = [entity_path(source_dir, e, LANDING_FORMAT) for e in ENTITIES]
+    key = (spark.sparkContext.applicationId, source_dir, str(as_of), fingerprint(spark, paths))
+    if key not in _STARS:
+        built = Star.build(landing(spark, source_dir), as_of)
+        _STARS[key] = Star(
+            trips=materialize_spread(built.trips),
+            payments=materialize_spread(built.payments),
+            users=materialize(built.users),
+            stations=materialize(built.stations),
+        )
+    return _STARS[key]
 
 
 # Ride time ------------------------------------------------------------------
@@ -200,7 +234,7 @@ def gold_not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.primary_key_violations(landing(spark, source_dir), DEFAULT_AS_OF)
+    return audits.primary_key_violations(landing(spark, source_dir), DEFAULT_AS_OF, star(spark, source_dir))
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,7 +268,9 @@ def load_silver(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 
 def _publish_gold(spark: SparkSession, source_dir: str, spec, root: str | None) -> DataFrame:
-    tables = pipeline.gold_tables(spark, landing(spark, source_dir), DEFAULT_AS_OF)
+    """Publish one gold table of the sources' star (built, checked and stored once per source)."""
+    built = star(spark, source_dir)
+    tables = {GOLD_TRIPS: built.trips, GOLD_PAYMENTS: built.payments, GOLD_USERS: built.users, GOLD_STATIONS: built.stations}
     return table_overwrite(tables[spec], spec, lake_root(spark, root), recreate=True)
 
 

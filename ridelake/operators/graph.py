@@ -12,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.session import ensure_checkpoint_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from ridelake.session import materialize as _cut
 
 
 def route_edges(trips: DataFrame, min_rides: int = 1) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.parse import day_first_minute, iso_date, to_int, to_money
 from ridelake.operators.contracts import column_lengths, key_violations, reference_violations
-from ridelake.operators.star import Landing, dim_stations, dim_users, fact_payments, fact_trips
+from ridelake.operators.star import Landing, Star, fact_payments, fact_trips
 from ridelake.specs import ENTITIES, ENTITY_COLUMNS, ENTITY_KEYS, GOLD_PAYMENTS, GOLD_TRIPS
 
 
@@ -31,29 +31,55 @@ def _long_form(landing: Landing) -> DataFrame:
     )
 
 
-def _limits(spark) -> DataFrame:
+def _columns(spark) -> DataFrame:
     rows = [(e, c.name, i, c.limit) for e in ENTITIES for i, c in enumerate(ENTITY_COLUMNS[e])]
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, char_limit int")
 
 
 def varchar_violations(landing: Landing) -> DataFrame:
     """Per source column: values that would fail the silver write, values that would be cut,
-    and the longest untrimmed value."""
-    spark = landing.trips.sparkSession
-    long = _long_form(landing)
-    limits = _limits(spark)
-    length = F.length("value")
-    trimmed = F.length(F.rtrim("value"))
-    measured = long.join(F.broadcast(limits), ["table_name", "column_name"], "right").groupBy(
-        "table_name", "column_name", "position", "char_limit"
-    ).agg(
-        F.sum(F.when(trimmed > F.col("char_limit"), F.col("n")).otherwise(0)).cast("bigint").alias("violations"),
-        F.sum(F.when((length > F.col("char_limit")) & (trimmed <= F.col("char_limit")), F.col("n")).otherwise(0))
-        .cast("bigint")
-        .alias("cut_values"),
-        F.max(length).cast("int").alias("max_length"),
-    )
-    return measured.select("table_name", "column_name", "char_limit", "violations", "cut_values", "max_length")
+    and the longest untrimmed value.
+
+    Only counts and maxima are needed, so each table is reduced by one global
+    aggregation (partial per task, one row per table in the shuffle) and the
+    single result row is unpivoted to one row per column.
+    """
+    frames = []
+    for entity in ENTITIES:
+        df = landing.table(entity)
+        aggs, names = [], []
+        for c in ENTITY_COLUMNS[entity]:
+            v, limit = F.col(c.name), c.limit
+            aggs += [
+                F.count(F.when(F.length(F.rtrim(v)) > limit, 1)).alias(f"{c.name}__violations"),
+                F.count(F.when((F.length(v) > limit) & (F.length(F.rtrim(v)) <= limit), 1)).alias(f"{c.name}__cut"),
+                F.max(F.length(v)).alias(f"{c.name}__max"),
+            ]
+            names.append(c.name)
+        row = df.agg(*aggs)
+        stacked = row.select(
+            F.explode(
+                F.array(*[
+                    F.struct(
+                        F.lit(n).alias("column_name"),
+                        F.lit(next(c.limit for c in ENTITY_COLUMNS[entity] if c.name == n)).alias("char_limit"),
+                        F.col(f"{n}__violations").alias("violations"),
+                        F.col(f"{n}__cut").alias("cut_values"),
+                        F.col(f"{n}__max").alias("max_length"),
+                    )
+                    for n in names
+                ])
+            ).alias("r")
+        )
+        frames.append(
+            stacked.select(
+                F.lit(entity).alias("table_name"), "r.column_name", F.col("r.char_limit").cast("int").alias("char_limit"),
+                F.col("r.violations").cast("bigint").alias("violations"),
+                F.col("r.cut_values").cast("bigint").alias("cut_values"),
+                F.col("r.max_length").cast("int").alias("max_length"),
+            )
+        )
+    return _union(frames)
 
 
 def source_profile(landing: Landing) -> DataFrame:
@@ -79,7 +105,7 @@ def source_profile(landing: Landing) -> DataFrame:
             for e in ENTITIES
         ]
     )
-    limits = _limits(spark).select("table_name", "column_name", "position")
+    limits = _columns(spark).select("table_name", "column_name", "position")
     return (
         per_column.join(F.broadcast(limits), ["table_name", "column_name"], "inner")
         .join(F.broadcast(repeats), "table_name", "inner")
@@ -102,14 +128,19 @@ def gold_not_null_violations(landing: Landing, as_of: str | dt.date | None = Non
     return nulls(trips, GOLD_TRIPS).unionByName(nulls(pays, GOLD_PAYMENTS))
 
 
-def primary_key_violations(landing: Landing, as_of: str | dt.date | None = None) -> DataFrame:
-    """NULL or repeated keys of the four sources (raw text) and of the gold tables."""
+def primary_key_violations(landing: Landing, as_of: str | dt.date | None = None, star: Star | None = None) -> DataFrame:
+    """NULL or repeated keys of the four sources (raw text) and of the gold tables.
+
+    ``star`` supplies already built gold tables; without it they are derived
+    from ``landing``.
+    """
+    gold = star or Star.build(landing, as_of)
     frames = [key_violations(landing.table(e), ENTITY_KEYS[e], e) for e in ENTITIES]
     frames += [
-        key_violations(dim_users(landing.riders), "user_id", "gold_users"),
-        key_violations(dim_stations(landing.stations), "station_id", "gold_stations"),
-        key_violations(fact_trips(landing.trips, landing.riders, as_of), "trip_id", "gold_trips"),
-        key_violations(fact_payments(landing.payments, landing.riders), "payment_id", "gold_payments"),
+        key_violations(gold.users, "user_id", "gold_users"),
+        key_violations(gold.stations, "station_id", "gold_stations"),
+        key_violations(gold.trips, "trip_id", "gold_trips"),
+        key_violations(gold.payments, "payment_id", "gold_payments"),
     ]
     return _union(frames)
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.ridelake.lakeRoot"
 """Session setting naming the folder that holds bronze, silver and gold data."""
@@ -62,3 +63,19 @@ def source_tag(source: str) -> str:
 def run_id() -> str:
     """Unique name for the folders one run writes."""
     return uuid.uuid4().hex[:16]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Cuts the lineage with a reliable checkpoint, so later plans start from the
+    stored rows and a lost executor never recomputes them from the sources.
+    The rows are persisted while the checkpoint is written, because an eager
+    checkpoint otherwise evaluates the plan twice (once to count, once to save).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

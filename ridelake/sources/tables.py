@@ -150,3 +150,18 @@ def write_version(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame
     location = f"{folder.rstrip('/')}/v-{_version()}"
     _write_new(df, location, fmt)
     return spark.read.format(fmt).load(location)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, length, modification time) of every file under ``paths``, to tell when inputs changed."""
+    out = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            out.append((path, None, None))
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))

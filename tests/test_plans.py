@@ -4,6 +4,8 @@ and read only the columns they need."""
 import pytest
 
 from ridelake import jobs
+from ridelake.operators.star import Star
+from ridelake.plans import spend
 from ridelake.plans.reference_sql import reference_queries
 from tests.conftest import data_dir
 
@@ -25,6 +27,7 @@ def test_no_python_and_no_cartesian(spark, name):
 
 
 def test_spend_reads_only_payment_and_rider_columns(spark):
-    plan = plan_of(jobs.spend_by_month(spark, data_dir("sf0.001")))
+    star = Star.build(jobs.landing(spark, data_dir("sf0.001")))
+    plan = plan_of(spend.spend_by_month(star))
     assert "ReadSchema: struct<rider_id:string>" in plan
     assert "first" not in plan and "address" not in plan
