@@ -23,8 +23,16 @@ from ridelake.streaming import archives as stream_archives
 from ridelake.streaming import trips as stream_trips
 from ridelake.streaming.common import entity_stream, run_until_caught_up
 from ridelake.sources.landing import entity_path, read_landing
-from ridelake.sources.tables import fingerprint, path_overwrite, table_overwrite, write_version
-from ridelake.specs import ENTITIES, GOLD_PAYMENTS, GOLD_STATIONS, GOLD_TRIPS, GOLD_USERS
+from ridelake.sources.tables import fingerprint, path_overwrite, table_overwrite
+from ridelake.specs import (
+    ENTITIES,
+    GOLD_PAYMENTS,
+    GOLD_STATIONS,
+    GOLD_TRIPS,
+    GOLD_USERS,
+    QUARANTINE_PAYMENTS,
+    QUARANTINE_TRIPS,
+)
 
 LANDING_FORMAT = "parquet"
 
@@ -244,13 +252,13 @@ def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def trips_rejected(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine of trip rows that cannot enter gold_trips, written under the lake and read back."""
     rejected = audits.trips_rejected(landing(spark, source_dir))
-    return write_version(rejected, f"{lake_root(spark, root)}/quarantine/trips")
+    return table_overwrite(rejected, QUARANTINE_TRIPS, lake_root(spark, root), recreate=True)
 
 
 def payments_rejected(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine of payment rows that cannot enter gold_payments or enter it damaged."""
     rejected = audits.payments_rejected(landing(spark, source_dir))
-    return write_version(rejected, f"{lake_root(spark, root)}/quarantine/payments")
+    return table_overwrite(rejected, QUARANTINE_PAYMENTS, lake_root(spark, root), recreate=True)
 
 
 # Loads ----------------------------------------------------------------------

@@ -189,3 +189,14 @@ GOLD_TIME = TableSpec(
 GOLD_SPECS: dict[str, TableSpec] = {
     s.name: s for s in (GOLD_PAYMENTS, GOLD_STATIONS, GOLD_TRIPS, GOLD_DATE, GOLD_TIME, GOLD_USERS)
 }
+
+# Quarantines: source rows that cannot enter a gold fact, with the first reason.
+QUARANTINE_TRIPS = TableSpec(
+    "quarantine_trips", "quarantine",
+    (Column("trip_id", StringType()), Column("rider_id", StringType()), Column("reason", StringType())),
+)
+
+QUARANTINE_PAYMENTS = TableSpec(
+    "quarantine_payments", "quarantine",
+    (Column("payment_id", StringType()), Column("rider_id", StringType()), Column("reason", StringType())),
+)
