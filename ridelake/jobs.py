@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.star import DEFAULT_AS_OF, Landing, Star
 from ridelake.plans import approx, audits, pipeline, rides, riders, spend, stations
 from ridelake.operators import learn, upsert
-from ridelake.session import lake_root, materialize, source_tag, stream_checkpoint
+from ridelake.session import lake_root, materialize, size_shuffles_for, source_tag, stream_checkpoint
 from ridelake.sources import archives
 from ridelake.streaming import archives as stream_archives
 from ridelake.streaming import trips as stream_trips
@@ -38,6 +38,9 @@ LANDING_FORMAT = "parquet"
 
 
 def landing(spark: SparkSession, source_dir: str) -> Landing:
+    """The landed sources, with the session's shuffle width sized to their total bytes."""
+    files = fingerprint(spark, [entity_path(source_dir, e, LANDING_FORMAT) for e in ENTITIES])
+    size_shuffles_for(spark, sum(f[1] or 0 for f in files))
     return read_landing(spark, source_dir, LANDING_FORMAT)
 
 
@@ -117,6 +120,10 @@ def ride_time_weekday_hour_rollup(spark: SparkSession, source_dir: str) -> DataF
     return rides.ride_time_weekday_hour_rollup(star(spark, source_dir))
 
 
+def ride_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rides.ride_time_by_month(star(spark, source_dir))
+
+
 def trip_duration_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return rides.trip_duration_histogram(star(spark, source_dir))
 

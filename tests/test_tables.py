@@ -81,3 +81,15 @@ def test_failed_gold_write_keeps_previous_gold(spark, scratch):
     with pytest.raises(Exception, match="NULL in required column"):
         table_overwrite(fact_trips(src.trips.unionByName(broken), src.riders), GOLD_TRIPS, root)
     assert spark.table("gold_trips").count() == published
+
+
+def test_shuffle_width_follows_input_size(spark):
+    from ridelake.session import size_shuffles_for
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffles_for(spark, 1024) == int(before)
+        assert size_shuffles_for(spark, 10 * 1024**4) == 20480
+        assert size_shuffles_for(spark, 1024) == 20480
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
