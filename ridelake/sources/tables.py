@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.session import run_id
 from ridelake.specs import TableSpec
@@ -92,8 +93,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def create_table(spark: SparkSession, spec: TableSpec, location: str, fmt: str = "parquet") -> None:
-    """Register ``spec`` at ``location`` with its fixed schema."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {spec.name} ({spec.ddl()}) USING {fmt} LOCATION '{location}'")
+    """Register ``spec`` at ``location`` with its fixed schema (and its partitions, if any)."""
+    partitioned = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {spec.name} ({spec.ddl()}) USING {fmt}{partitioned} LOCATION '{location}'"
+    )
+    if spec.partition_by:
+        spark.sql(f"ALTER TABLE {spec.name} RECOVER PARTITIONS")
 
 
 def drop_table(spark: SparkSession, spec_or_name: TableSpec | str) -> None:
@@ -116,7 +122,7 @@ def publish_table(spark: SparkSession, spec: TableSpec, location: str, fmt: str
     ``recreate`` the entry is dropped and created again with the fixed schema,
     after the data is complete, so the table is never empty.
     """
-    if table_exists(spark, spec.name) and not recreate:
+    if table_exists(spark, spec.name) and not recreate and not spec.partition_by:
         spark.sql(f"ALTER TABLE {spec.name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {spec.name}")
         return
@@ -135,9 +141,49 @@ def table_overwrite(
     """
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/{spec.layer}/{spec.name}/v-{_version()}"
-    _write_new(df.select(*spec.names), location, fmt)
+    write_partitioned(df.select(*spec.names), location, spec.partition_by, fmt)
     publish_table(spark, spec, location, fmt, recreate)
-    return spark.table(spec.name)
+    return spark.table(spec.name).select(*spec.names)
+
+
+def write_partitioned(df: DataFrame, location: str, partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
+    """Write ``df`` to a new folder, one sub-folder per partition value.
+
+    Rows are range-partitioned on the partition columns with a row hash as
+    tie-breaker, so each task writes a contiguous run of partition values (few
+    files) and a partition value holding many rows is split across tasks
+    instead of landing on one.
+    """
+    if not partition_by:
+        _write_new(df, location, fmt)
+        return
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = df.repartitionByRange(width, *partition_by, F.xxhash64(*df.columns))
+    _write_new(clustered, location, fmt, list(partition_by))
+
+
+def replace_partitions(spark: SparkSession, spec: TableSpec, location: str, touched: list) -> None:
+    """Point each touched partition of ``spec`` at its folder under ``location``.
+
+    ``location`` holds the complete new contents of the touched partitions; a
+    touched value without a folder there lost all its rows and is dropped from
+    the table (its old files are kept).  Only a single-column partitioning is
+    handled.
+    """
+    (column,) = spec.partition_by
+    fs, _ = _fs(spark, location)
+    for value in touched:
+        folder = f"{location.rstrip('/')}/{column}={value}"
+        if fs.exists(_fs(spark, folder)[1]):
+            spark.sql(f"ALTER TABLE {spec.name} ADD IF NOT EXISTS PARTITION ({column}={value}) LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {spec.name} PARTITION ({column}={value}) SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {spec.name} DROP IF EXISTS PARTITION ({column}={value})")
+    spark.sql(f"REFRESH TABLE {spec.name}")
+
+
+def new_version_folder(root: str, spec: TableSpec, kind: str = "v") -> str:
+    return f"{root.rstrip('/')}/{spec.layer}/{spec.name}/{kind}-{_version()}"
 
 
 def write_version(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:

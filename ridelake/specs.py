@@ -38,6 +38,7 @@ class TableSpec:
     layer: str
     columns: tuple[Column, ...]
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -123,6 +124,7 @@ GOLD_TRIPS = TableSpec(
         Column("end_station_id", StringType(), 50),
         Column("age_at_ride", IntegerType()),
     ),
+    partition_by=("start_at_date_id",),
 )
 
 GOLD_PAYMENTS = TableSpec(
