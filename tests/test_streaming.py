@@ -73,3 +73,19 @@ def test_late_rows_within_a_week_are_counted(spark, scratch):
     run_until_caught_up(stream_trips.start_station_hourly_starts(stream, sink, checkpoint))
     got = {(str(r.window_start), r.starts) for r in stream_trips.station_hourly_starts_result(spark, sink, checkpoint).collect()}
     assert got == {("2022-06-10 08:00:00", 3), ("2022-06-05 17:00:00", 1)}
+
+
+def test_sessions_split_at_thirty_idle_minutes(spark, scratch):
+    landing = fresh(scratch, "trips")
+    sink, checkpoint = fresh(scratch, "sink"), fresh(scratch, "ckpt")
+    cols = "trip_id string, rideable_type string, start_at string, ended_at string, " \
+           "start_station_id string, end_station_id string, rider_id string"
+    # Made-up starts for one rider: 08:00, 08:29 (joins), 08:59 (30 minutes later: new session).
+    rows = [(f"T{i}", "classic_bike", s, s, "S1", "S2", "7")
+            for i, s in enumerate(["10/06/2022 08:00", "10/06/2022 08:29", "10/06/2022 08:59"])]
+    spark.createDataFrame(rows, cols).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    stream = entity_stream(spark, landing + "/*", "trips")
+    run_until_caught_up(stream_trips.start_rider_sessions(stream, sink, checkpoint))
+    got = sorted((str(r.session_start), str(r.session_end), r.rides)
+                 for r in stream_trips.rider_sessions_result(spark, sink, checkpoint).collect())
+    assert got == [("2022-06-10 08:00:00", "2022-06-10 08:59:00", 2), ("2022-06-10 08:59:00", "2022-06-10 09:29:00", 1)]
