@@ -28,7 +28,7 @@ class QualityModel:
     offset: float
 
     def score(self, grams: np.ndarray) -> float:
-        margin = self.bias + (self.weights[grams] @ scaled(self.ratios, grams) if len(grams) else 0.0)
+        margin = self.bias + float(self.weights[grams] @ scaled(self.ratios, grams))
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30))))
 
 

@@ -118,4 +118,4 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids") -
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*passed, "decoded"])
 
     source = encoded.select(*[encoded[f"`{c}`"] for c in passed])
-    return source.mapInArrow(apply, StructType(source.schema.fields).add("decoded", "string"))
+    return source.mapInArrow(apply, StructType([*source.schema.fields]).add("decoded", "string"))
