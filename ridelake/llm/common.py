@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,7 +60,7 @@ def add_text_columns(
     at = source.columns.index(text)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, at)):
             texts = [t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()]
             columns = measure(texts) if texts else [[] for _ in new]
             yield pa.RecordBatch.from_arrays(
@@ -70,6 +71,15 @@ def add_text_columns(
     return source.mapInArrow(apply, result)
 
 
+def parts(batch: pa.RecordBatch, text: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in slices that start within the same ``most_bytes`` of text, so that work space doesn't grow with the batch."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    stretch = (np.cumsum(sizes) - sizes) // most_bytes
+    starts = [*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(sizes)]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 class ChunkIds(dict):
     """Token ids (packed int32) by chunk of text, worked out when first asked for.
 
