@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INT_PATTERN = r"^[+-]?[0-9]+$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DAY_FIRST_MINUTE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
@@ -29,7 +30,8 @@ def to_int(s: str | Column) -> Column:
 
 def to_float(s: str | Column) -> Column:
     """Numeric text to a 32-bit float; NULL when it is not a number."""
-    return _col(s).try_cast("float")
+    s = _col(s)
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("float"))
 
 
 def to_money(s: str | Column) -> Column:

@@ -10,20 +10,20 @@ return what they published.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.star import DEFAULT_AS_OF, Landing, Star
+from ridelake.plans.gold import SourceStar
 from ridelake.plans import approx, audits, pipeline, rides, riders, spend, stations
 from ridelake.operators import learn, upsert
-from ridelake.session import lake_root, materialize, size_shuffles_for, source_tag, stream_checkpoint
+from ridelake.operators.contracts import enforce_varchar
+from ridelake.session import lake_root, source_tag, stream_checkpoint
 from ridelake.sources import archives
 from ridelake.streaming import archives as stream_archives
 from ridelake.streaming import trips as stream_trips
-from ridelake.streaming.common import entity_stream, run_until_caught_up
-from ridelake.sources.landing import entity_path, read_landing
-from ridelake.sources.tables import fingerprint, path_overwrite, table_overwrite
+from ridelake.streaming.common import entity_stream, run_until_caught_up, table_glob
+from ridelake.sources.landing import read_entity, read_landing
+from ridelake.sources.tables import path_overwrite, table_overwrite
 from ridelake.specs import (
     ENTITIES,
     GOLD_PAYMENTS,
@@ -38,48 +38,13 @@ LANDING_FORMAT = "parquet"
 
 
 def landing(spark: SparkSession, source_dir: str) -> Landing:
-    """The landed sources, with the session's shuffle width sized to their total bytes."""
-    files = fingerprint(spark, [entity_path(source_dir, e, LANDING_FORMAT) for e in ENTITIES])
-    size_shuffles_for(spark, sum(f[1] or 0 for f in files))
+    """The landed sources."""
     return read_landing(spark, source_dir, LANDING_FORMAT)
 
 
-_STARS: dict[tuple, Star] = {}
-
-
-def materialize_spread(df: DataFrame) -> DataFrame:
-    """Materialize a fact; if the adaptive planner packed it into fewer partitions
-    than the cluster has cores (small inputs only), store it spread out instead."""
-    stored = materialize(df)
-    if stored.rdd.getNumPartitions() < spark_parallelism(df):
-        stored = materialize(stored.repartition(spark_parallelism(df)))
-    return stored
-
-
-def spark_parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def star(spark: SparkSession, source_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> Star:
-    """The gold star of the sources under ``source_dir``, built once and reused.
-
-    The four gold tables are built from the landed text (with their NOT NULL
-    guards) and materialized with a reliable checkpoint, so every question
-    reads typed columns instead of parsing the sources again.  A star is
-    reused within the application while the landed files are unchanged
-    (same paths, sizes and modification times).
-    """
-    paths = [entity_path(source_dir, e, LANDING_FORMAT) for e in ENTITIES]
-    key = (spark.sparkContext.applicationId, source_dir, str(as_of), fingerprint(spark, paths))
-    if key not in _STARS:
-        built = Star.build(landing(spark, source_dir), as_of)
-        _STARS[key] = Star(
-            trips=materialize_spread(built.trips),
-            payments=materialize_spread(built.payments),
-            users=materialize(built.users),
-            stations=materialize(built.stations),
-        )
-    return _STARS[key]
+def star(spark: SparkSession, source_dir: str) -> SourceStar:
+    """The gold tables of the sources under ``source_dir``; each is built when first read."""
+    return SourceStar(spark, source_dir, LANDING_FORMAT)
 
 
 # Ride time ------------------------------------------------------------------
@@ -249,7 +214,9 @@ def gold_not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.primary_key_violations(landing(spark, source_dir), DEFAULT_AS_OF, star(spark, source_dir))
+    """Audited on unguarded gold rows, so that the rows an audit looks for don't stop it."""
+    sources = landing(spark, source_dir)
+    return audits.primary_key_violations(sources, DEFAULT_AS_OF, Star.build(sources, DEFAULT_AS_OF, checked=False))
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,13 +226,13 @@ def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def trips_rejected(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine of trip rows that cannot enter gold_trips, written under the lake and read back."""
     rejected = audits.trips_rejected(landing(spark, source_dir))
-    return table_overwrite(rejected, QUARANTINE_TRIPS, lake_root(spark, root), recreate=True)
+    return table_overwrite(rejected, QUARANTINE_TRIPS, lake_root(spark, root))
 
 
 def payments_rejected(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine of payment rows that cannot enter gold_payments or enter it damaged."""
     rejected = audits.payments_rejected(landing(spark, source_dir))
-    return table_overwrite(rejected, QUARANTINE_PAYMENTS, lake_root(spark, root), recreate=True)
+    return table_overwrite(rejected, QUARANTINE_PAYMENTS, lake_root(spark, root))
 
 
 # Loads ----------------------------------------------------------------------
@@ -283,10 +250,10 @@ def load_silver(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 
 def _publish_gold(spark: SparkSession, source_dir: str, spec, root: str | None) -> DataFrame:
-    """Publish one gold table of the sources' star (built, checked and stored once per source)."""
-    built = star(spark, source_dir)
-    tables = {GOLD_TRIPS: built.trips, GOLD_PAYMENTS: built.payments, GOLD_USERS: built.users, GOLD_STATIONS: built.stations}
-    return table_overwrite(tables[spec], spec, lake_root(spark, root), recreate=True)
+    """Publish one gold table; its required columns and text limits are checked as it is written."""
+    column = {GOLD_TRIPS: "trips", GOLD_PAYMENTS: "payments", GOLD_USERS: "users", GOLD_STATIONS: "stations"}[spec]
+    built = getattr(star(spark, source_dir), column)
+    return table_overwrite(enforce_varchar(built, spec), spec, lake_root(spark, root))
 
 
 def fact_trips(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -337,21 +304,19 @@ def zip_archives_to_bronze(spark: SparkSession, source_dir: str, root: str | Non
 def _stream_paths(spark: SparkSession, job: str, source_dir: str, root: str | None) -> tuple[str, str]:
     """Sink folder and checkpoint of one streaming job over one source folder."""
     tag = source_tag(source_dir)
-    return f"{lake_root(spark, root)}/streams/{job}-{tag}", stream_checkpoint(spark, job, source_dir)
+    return f"{lake_root(spark, root)}/streams/{job}-{tag}", stream_checkpoint(spark, job, source_dir, root)
 
 
 def archive_incremental_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load archives not loaded before into bronze, resumable; returns the whole bronze archive dataset."""
-    sink, checkpoint = _stream_paths(spark, "archive_incremental_load", source_dir, root)
-    stream = stream_archives.archive_stream(spark, source_dir, glob="trip_archives.parquet")
-    run_until_caught_up(stream_archives.start_archive_ingest(stream, sink, checkpoint, available_now=True))
-    return stream_archives.archive_rows_result(spark, sink)
+    folder = f"{lake_root(spark, root)}/bronze/archive_trips-{source_tag(source_dir)}"
+    return stream_archives.load_new_archives(trip_archives(spark, source_dir), folder)
 
 
 def streaming_archive_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Continuous archive ingest, drained until caught up and stopped; restartable from its checkpoint."""
     sink, checkpoint = _stream_paths(spark, "streaming_archive_ingest", source_dir, root)
-    stream = stream_archives.archive_stream(spark, source_dir, glob="trip_archives.parquet")
+    stream = stream_archives.archive_stream(spark, table_glob(source_dir, "trip_archives"))
     run_until_caught_up(stream_archives.start_archive_ingest(stream, sink, checkpoint, available_now=False))
     return stream_archives.archive_rows_result(spark, sink)
 
@@ -360,13 +325,13 @@ def trips_batch_upsert(spark: SparkSession, source_dir: str, root: str | None =
     """Publish gold_trips from the sources, then merge the archive batch into it by trip_id."""
     lake = lake_root(spark, root)
     src = landing(spark, source_dir)
-    table_overwrite(pipeline.gold_tables(spark, src, DEFAULT_AS_OF)[GOLD_TRIPS], GOLD_TRIPS, lake, recreate=True)
+    table_overwrite(pipeline.gold_tables(spark, src, DEFAULT_AS_OF)[GOLD_TRIPS], GOLD_TRIPS, lake)
     batch = archives.archive_trip_rows(trip_archives(spark, source_dir))
     return upsert.merge_trips(spark, batch, src.riders, lake, DEFAULT_AS_OF)
 
 
 def _trips_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return entity_stream(spark, source_dir, "trips", glob="trips.parquet")
+    return entity_stream(spark, table_glob(source_dir, "trips"), "trips")
 
 
 def streaming_station_hourly_starts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -395,7 +360,7 @@ def streaming_trip_dedup(spark: SparkSession, source_dir: str, root: str | None
 
 def streaming_daily_spend(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     sink, checkpoint = _stream_paths(spark, "streaming_daily_spend", source_dir, root)
-    payments = entity_stream(spark, source_dir, "payments", glob="payments.parquet")
+    payments = entity_stream(spark, table_glob(source_dir, "payments"), "payments")
     run_until_caught_up(stream_trips.start_daily_spend(payments, sink, checkpoint))
     return stream_trips.daily_spend_result(spark, sink, checkpoint)
 
@@ -403,7 +368,7 @@ def streaming_daily_spend(spark: SparkSession, source_dir: str, root: str | None
 def streaming_fact_trips(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     sink, checkpoint = _stream_paths(spark, "streaming_fact_trips", source_dir, root)
     quarantine = sink + "-quarantine"
-    riders_table = landing(spark, source_dir).riders
+    riders_table = read_entity(spark, source_dir, "riders", LANDING_FORMAT)
     query = stream_trips.start_fact_trips(
         _trips_stream(spark, source_dir), riders_table, sink, quarantine, checkpoint, DEFAULT_AS_OF
     )

@@ -9,6 +9,8 @@ last checkpoint and plans stay short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def route_edges(trips: DataFrame, min_rides: int = 1) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500, rounds_per_check: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, rounds_per_check: int = 5
 ) -> DataFrame:
     """PageRank of the weighted directed graph, iterated to a fixed point.
 
@@ -62,20 +64,19 @@ def pagerank(
         )
     )
 
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         contrib = (
             links.join(rank.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("contrib"))
         )
-        dangling = rank.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"))
+        dangling = rank.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         nxt = (
-            rank.select("node", "has_out", F.col("rank").alias("prev"), F.lit(0).alias("_k"))
+            rank.select("node", "has_out", F.col("rank").alias("prev"))
             .join(contrib, "node", "left")
-            .join(dangling.withColumn("_k", F.lit(0)), "_k")
             .select(
                 "node", "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("contrib", F.lit(0.0)) + F.col("dangling") / n)).alias("rank"),
+                (F.lit(base) + F.lit(damping) * (F.coalesce("contrib", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
                 "prev",
             )
         )
@@ -87,20 +88,21 @@ def pagerank(
     return rank.select("node", "rank")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components by minimum-label propagation.
 
     ``nodes`` has a ``node`` column and ``links`` undirected (a, b) pairs.
     Every vertex starts with its own id as label and takes the smallest label
-    among itself and its neighbours until no label changes; the component id is
-    the smallest vertex id of the component.
+    among itself and its neighbours and then the label of the vertex so named, until no
+    label changes.  Labels thus travel twice as far in each round as in the one before.
+    The component id is the smallest vertex id of the component.
     """
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     both = _cut(both.distinct())
     labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(labels.select(F.col("node").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -115,7 +117,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         )
         nxt = _cut(nxt)
         changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.select("node", "label")
         if changed == 0:
-            break
-    return labels
+            return nxt.select("node", "label")
+        named = nxt.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        labels = _cut(nxt.select("node", "label").join(named, "label").select("node", F.col("further").alias("label")))

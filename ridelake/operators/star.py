@@ -182,22 +182,11 @@ class Star:
     stations: DataFrame
 
     @staticmethod
-    def build(landing: Landing, as_of: str | dt.date | None = None) -> "Star":
+    def build(landing: Landing, as_of: str | dt.date | None = None, checked: bool = True) -> "Star":
         """Lazy gold tables derived from the text sources."""
         return Star(
-            trips=fact_trips(landing.trips, landing.riders, as_of),
-            payments=fact_payments(landing.payments, landing.riders),
+            trips=fact_trips(landing.trips, landing.riders, as_of, checked=checked),
+            payments=fact_payments(landing.payments, landing.riders, checked),
             users=dim_users(landing.riders),
             stations=dim_stations(landing.stations),
         )
-
-    @staticmethod
-    def from_catalog(spark, database: str | None = None) -> "Star":
-        """Gold tables as published in the catalog."""
-        prefix = f"{database}." if database else ""
-        return Star(
-            trips=spark.table(prefix + "gold_trips"),
-            payments=spark.table(prefix + "gold_payments"),
-            users=spark.table(prefix + "gold_users"),
-            stations=spark.table(prefix + "gold_stations"),
-        )

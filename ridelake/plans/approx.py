@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.keys import calendar_weekday, date_of_key
+from ridelake.functions.keys import date_of_key, weekday_code
 from ridelake.operators.star import Star
 
 DISTINCT_RSD = 0.01
@@ -68,7 +68,7 @@ def sampled_ride_time_by_weekday(star: Star, fraction: float = SAMPLE_FRACTION,
     sample = star.trips.sample(withReplacement=False, fraction=fraction, seed=seed)
     scale = round(1 / fraction)
     return (
-        sample.withColumn("day_of_week", calendar_weekday(date_of_key("start_at_date_id")))
+        sample.withColumn("day_of_week", weekday_code(date_of_key("start_at_date_id")))
         .groupBy("day_of_week")
         .agg(
             F.count(F.lit(1)).alias("sampled"),

@@ -49,10 +49,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return target
 
 
-def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint folder of one streaming job over one source, stable across restarts."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{ensure_checkpoint_dir(spark)}/streams/{job}-{digest}"
+def stream_checkpoint(spark: SparkSession, job: str, source: str, root: str | None = None) -> str:
+    """Checkpoint folder of one streaming job over one source: the same one for every application."""
+    return f"{lake_root(spark, root)}/_stream_checkpoints/{job}-{source_tag(source)}"
 
 
 def source_tag(source: str) -> str:
@@ -79,28 +78,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-
-
-TARGET_SHUFFLE_PARTITION_BYTES = 512 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 100_000
-
-
-def size_shuffles_for(spark: SparkSession, input_bytes: int) -> int:
-    """Raise ``spark.sql.shuffle.partitions`` so a shuffle of the whole input stays near 512 MB a partition.
-
-    Adaptive execution coalesces partitions that turn out small, but it cannot
-    split the initial ones if they are too large to fit in executor memory, so
-    the initial count must follow the input size.  The setting is only ever
-    raised (never lowered), and adaptive execution with skew-join splitting is
-    switched on unless the session turned it off explicitly.
-    """
-    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes // TARGET_SHUFFLE_PARTITION_BYTES))
-    if wanted > current:
-        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-        current = wanted
-    for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.adaptive.coalescePartitions.enabled"):
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, "true")
-    return current

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.star import Landing
-from ridelake.specs import ENTITIES, ENTITY_COLUMNS, bronze_spec
+from ridelake.specs import ENTITIES, ENTITY_COLUMNS
 
 
 def name_columns(df: DataFrame, names: list[str]) -> DataFrame:
@@ -29,6 +29,7 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str], sep: str = ",")
         spark.read.schema(schema)
         .option("header", "false")
         .option("sep", sep)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("multiLine", "false")
         .csv(path)
@@ -40,40 +41,17 @@ def entity_path(root: str, entity: str, fmt: str) -> str:
     return f"{root.rstrip('/')}/{entity}{suffix}"
 
 
-FACT_ENTITIES = ("trips", "payments")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster's parallelism.
-
-    A fact landed as one large unsplittable file scans in a single task, which
-    then parses, joins and pre-aggregates every row alone.  A round-robin
-    repartition lets every core share that work.  Inputs large enough to scan
-    into many partitions are returned unchanged, so this never adds a shuffle
-    at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_entity(spark: SparkSession, root: str, entity: str, fmt: str = "parquet") -> DataFrame:
-    """One landed source with its fields named by position; facts are spread over the cluster."""
+    """One landed source with its fields named by position."""
     names = [c.name for c in ENTITY_COLUMNS[entity]]
     path = entity_path(root, entity, fmt)
     if fmt == "csv":
         df = csv_scan(spark, path, names)
     else:
         df = name_columns(spark.read.format(fmt).load(path), names)
-    return spread(df) if entity in FACT_ENTITIES else df
+    return df
 
 
 def read_landing(spark: SparkSession, root: str, fmt: str = "parquet") -> Landing:
     """All four landed sources under ``root`` (``<entity>.csv`` or ``<entity>.parquet``)."""
     return Landing(**{e: read_entity(spark, root, e, fmt) for e in ENTITIES})
-
-
-def read_bronze(spark: SparkSession, bronze_root: str) -> Landing:
-    """The four bronze datasets written by the bronze load."""
-    return Landing(**{e: spark.read.parquet(f"{bronze_root}/{bronze_spec(e).name}") for e in ENTITIES})

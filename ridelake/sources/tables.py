@@ -6,8 +6,8 @@ fresh folder first and is published only after the Spark job succeeded:
 
 * a dataset addressed by path is written beside its final path and renamed
   into place; the replaced folder is renamed aside and kept;
-* a catalog table is written to a new versioned folder under its table folder
-  and the table is pointed at it with ``ALTER TABLE ... SET LOCATION``.
+* a catalog table is written to a new versioned folder under its table folder,
+  and the view that bears the table's name is turned to it in one catalog call.
 
 A failed job leaves the previous data readable and removes only the partial
 folder it created itself.  Replaced versions are kept, like the history of a
@@ -19,6 +19,8 @@ multi-table transaction.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,34 +107,46 @@ def create_table(spark: SparkSession, spec: TableSpec, location: str, fmt: str =
 def drop_table(spark: SparkSession, spec_or_name: TableSpec | str) -> None:
     """Drop the catalog entry if it exists; the table's files are kept."""
     name = spec_or_name.name if isinstance(spec_or_name, TableSpec) else spec_or_name
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    kind = "TABLE" if version_of(spark, name) is None else "VIEW"
+    spark.sql(f"DROP {kind} IF EXISTS {name}")
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    if not table_exists(spark, name):
+def version_of(spark: SparkSession, name: str) -> str | None:
+    """The table that the published name stands for just now."""
+    if not table_exists(spark, name) or spark.catalog.getTable(name).tableType != "VIEW":
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('version')").first()["value"]
 
 
-def publish_table(spark: SparkSession, spec: TableSpec, location: str, fmt: str = "parquet", recreate: bool = False) -> None:
-    """Point the catalog table at a completely written folder.
+def publish_table(
+    spark: SparkSession, spec: TableSpec, location: str, fmt: str = "parquet", kept: dict[str, str] | None = None
+) -> None:
+    """Let the table's name stand for a completely written folder.
 
-    An existing table switches location in one catalog call; with
-    ``recreate`` the entry is dropped and created again with the fixed schema,
-    after the data is complete, so the table is never empty.
+    The folder becomes a table of its own first; ``kept`` adds folders of an earlier version by
+    partition.  The name is a view, which one catalog call then turns from the old
+    version to the new one, so a reader finds either of them whole.
     """
-    if table_exists(spark, spec.name) and not recreate and not spec.partition_by:
-        spark.sql(f"ALTER TABLE {spec.name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {spec.name}")
-        return
-    drop_table(spark, spec)
-    create_table(spark, spec, location, fmt)
+    version = replace(spec, name=f"{spec.name}__{run_id()}")
+    create_table(spark, version, location, fmt)
+    if kept:
+        spark.sql(f"ALTER TABLE {version.name} ADD " + " ".join(f"PARTITION ({p}) LOCATION '{at}'" for p, at in kept.items()))
+    if table_exists(spark, spec.name) and version_of(spark, spec.name) is None:
+        drop_table(spark, spec)  # a plain table of this name can't be replaced by a view
+    spark.sql(f"CREATE OR REPLACE VIEW {spec.name} TBLPROPERTIES ('version' = '{version.name}') AS SELECT * FROM {version.name}")
+
 
+def partition_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """Folder of each partition (``column=value``) of a table with one partition column."""
+    jvm = spark._jvm
+    found = spark._jsparkSession.sessionState().catalog().listPartitions(
+        jvm.org.apache.spark.sql.catalyst.TableIdentifier(table), jvm.scala.Option.empty()
+    )
+    parts = [found.apply(i) for i in range(found.size())]
+    return {p.spec().head()._1() + "=" + p.spec().head()._2(): p.storage().locationUri().get().toString() for p in parts}
 
-def table_overwrite(
-    df: DataFrame, spec: TableSpec, root: str, fmt: str = "parquet", recreate: bool = False
-) -> DataFrame:
+
+def table_overwrite(df: DataFrame, spec: TableSpec, root: str, fmt: str = "parquet") -> DataFrame:
     """Replace a catalog table's rows: write a new version, then publish it.
 
     Columns are taken by name in the spec's order.  Guards that are part of
@@ -142,7 +156,7 @@ def table_overwrite(
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/{spec.layer}/{spec.name}/v-{_version()}"
     write_partitioned(df.select(*spec.names), location, spec.partition_by, fmt)
-    publish_table(spark, spec, location, fmt, recreate)
+    publish_table(spark, spec, location, fmt)
     return spark.table(spec.name).select(*spec.names)
 
 
@@ -163,51 +177,46 @@ def write_partitioned(df: DataFrame, location: str, partition_by: tuple[str, ...
 
 
 def replace_partitions(spark: SparkSession, spec: TableSpec, location: str, touched: list) -> None:
-    """Point each touched partition of ``spec`` at its folder under ``location``.
+    """Publish ``spec`` with the touched partitions from ``location`` and all others from where they are.
 
-    ``location`` holds the complete new contents of the touched partitions; a
-    touched value without a folder there lost all its rows and is dropped from
-    the table (its old files are kept).  Only a single-column partitioning is
-    handled.
+    ``location`` holds the complete new contents of the touched partitions; one
+    without a folder there has lost all its rows.
     """
     (column,) = spec.partition_by
-    fs, _ = _fs(spark, location)
-    for value in touched:
-        folder = f"{location.rstrip('/')}/{column}={value}"
-        if fs.exists(_fs(spark, folder)[1]):
-            spark.sql(f"ALTER TABLE {spec.name} ADD IF NOT EXISTS PARTITION ({column}={value}) LOCATION '{folder}'")
-            spark.sql(f"ALTER TABLE {spec.name} PARTITION ({column}={value}) SET LOCATION '{folder}'")
-        else:
-            spark.sql(f"ALTER TABLE {spec.name} DROP IF EXISTS PARTITION ({column}={value})")
-    spark.sql(f"REFRESH TABLE {spec.name}")
+    gone = {f"{column}={value}" for value in touched}
+    folders = partition_folders(spark, version_of(spark, spec.name))
+    publish_table(spark, spec, location, kept={p: at for p, at in folders.items() if p not in gone})
 
 
 def new_version_folder(root: str, spec: TableSpec, kind: str = "v") -> str:
     return f"{root.rstrip('/')}/{spec.layer}/{spec.name}/{kind}-{_version()}"
 
 
-def write_version(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to a new versioned folder under ``folder`` and read it back.
+def source_state(spark: SparkSession, path: str) -> tuple:
+    """Path, bytes, files and time of change of a source, from two calls however many files it has."""
+    fs, hpath = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    return path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
 
-    Used for result datasets that are not catalog tables (quarantines, merged
-    facts): the returned DataFrame reads exactly the version just written.
-    """
-    spark = df.sparkSession
-    location = f"{folder.rstrip('/')}/v-{_version()}"
-    _write_new(df, location, fmt)
-    return spark.read.format(fmt).load(location)
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, length, modification time) of every file under ``paths``, to tell when inputs changed."""
-    out = []
-    for path in paths:
-        fs, hpath = _fs(spark, path)
-        if not fs.exists(hpath):
-            out.append((path, None, None))
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))
+
+def complete_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sub-folders whose write was committed."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    found = [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(p for p in found if path_exists(spark, f"{p}/_SUCCESS"))
+
+
+def append_version(df: DataFrame, folder: str) -> None:
+    """Add ``df`` to the dataset of complete versions below ``folder``; until the write is committed, nothing of it counts."""
+    _write_new(df, f"{folder}/v-{_version()}", "parquet")
+
+
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` makes, from a complete version below ``folder`` if there is one, else written there now."""
+    versions = complete_folders(spark, folder)
+    if not versions:
+        versions = [f"{folder}/v-{_version()}"]
+        _write_new(build(), versions[0], "parquet")
+    return spark.read.parquet(versions[0])

@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from ridelake import jobs
 from ridelake.streaming import archives as stream_archives
@@ -89,3 +90,27 @@ def test_sessions_split_at_thirty_idle_minutes(spark, scratch):
     got = sorted((str(r.session_start), str(r.session_end), r.rides)
                  for r in stream_trips.rider_sessions_result(spark, sink, checkpoint).collect())
     assert got == [("2022-06-10 08:00:00", "2022-06-10 08:59:00", 2), ("2022-06-10 08:59:00", "2022-06-10 09:29:00", 1)]
+
+
+def test_a_rewritten_listing_brings_only_its_new_archives(spark, scratch):
+    source, root = fresh(scratch, "landing"), fresh(scratch, "lake")
+    one, two = make_zip(LINES), make_zip(LINES[:1])
+    write_listing(spark, source, "trip_archives.parquet", [("one.zip", one)])
+    assert jobs.archive_incremental_load(spark, source, root).count() == 5
+    os.rename(f"{source}/trip_archives.parquet", f"{source}/before")
+    write_listing(spark, source, "trip_archives.parquet", [("one.zip", one), ("two.zip", two)])
+    for _ in range(2):
+        rows = jobs.archive_incremental_load(spark, source, root).toPandas()
+        assert rows.groupby("source_path").size().to_dict() == {"one.zip": 5, "two.zip": 1}
+
+
+def test_gold_stream_takes_part_files_late_rows_and_restarts(spark, scratch):
+    source, root = fresh(scratch, "landing"), fresh(scratch, "lake")
+    landed = jobs.landing(spark, data_dir("sf0.001"))
+    landed.riders.write.parquet(f"{source}/riders.parquet")
+    early = F.substring("start_at", 7, 4) == "2021"
+    landed.trips.where(~early).repartition(2).write.parquet(f"{source}/trips.parquet")
+    jobs.streaming_fact_trips(spark, source, root)
+    landed.trips.where(early).write.mode("append").parquet(f"{source}/trips.parquet")
+    found = jobs.streaming_fact_trips(spark, source, root).collect()
+    assert sorted(map(str, found)) == sorted(map(str, jobs.star(spark, data_dir("sf0.001")).trips.collect()))

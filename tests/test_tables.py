@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake import jobs
 from ridelake.operators.contracts import enforce_varchar
@@ -22,7 +23,7 @@ def test_overlong_value_fails_and_previous_table_stays(spark, scratch):
     root = os.path.join(scratch, "lake-" + uuid.uuid4().hex[:8])
     spec = silver_spec("stations")
     good = stations(spark, [("1", "Short St & Long Ave" + " " * 70, "41.8", "-87.6")])
-    first = table_overwrite(enforce_varchar(good, spec), spec, root, recreate=True)
+    first = table_overwrite(enforce_varchar(good, spec), spec, root)
     assert [len(r.name) for r in first.collect()] == [75]
     bad = stations(spark, [("2", "x" * 76, "41.8", "-87.6")])
     with pytest.raises(Exception, match="exceeds VARCHAR"):
@@ -83,13 +84,27 @@ def test_failed_gold_write_keeps_previous_gold(spark, scratch):
     assert spark.table("gold_trips").count() == published
 
 
-def test_shuffle_width_follows_input_size(spark):
-    from ridelake.session import size_shuffles_for
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        assert size_shuffles_for(spark, 1024) == int(before)
-        assert size_shuffles_for(spark, 10 * 1024**4) == 20480
-        assert size_shuffles_for(spark, 1024) == 20480
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def test_readers_find_the_old_or_the_new_version_whole(spark, scratch):
+    root = os.path.join(scratch, "lake-" + uuid.uuid4().hex[:8])
+    spec = silver_spec("stations")
+    spark.sql(f"DROP VIEW IF EXISTS {spec.name}")
+    table_overwrite(stations(spark, [("1", "a", "1", "2")]), spec, root)
+    reader = spark.table(spec.name)
+    table_overwrite(stations(spark, [("2", "b", "1", "2"), ("3", "c", "1", "2")]), spec, root)
+    assert [r.station_id for r in reader.collect()] == ["1"]
+    assert sorted(r.station_id for r in spark.table(spec.name).collect()) == ["2", "3"]
+
+
+def test_questions_read_only_their_columns_and_their_own_sources(spark, scratch):
+    source = os.path.join(scratch, "landed-" + uuid.uuid4().hex[:8])
+    for entity in ("riders", "stations", "payments", "trips"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{entity}.parquet")
+        if entity == "trips":  # made up for the test: no month has 31 days in February
+            rows = rows.withColumn("start_at", F.lit("31/02/2021 10:00"))
+        rows.write.parquet(f"{source}/{entity}.parquet")
+    assert jobs.dim_stations(spark, source).count() and jobs.spend_by_year(spark, source).count()
+    assert jobs.primary_key_violations(spark, source).columns
+    with pytest.raises(Exception, match="NULL in required column"):
+        jobs.ride_time_by_hour(spark, source).collect()
+    plan = jobs.ride_time_by_hour(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<trip_counter:int,start_at_time_id:int,total_trip_time_seconds:int>" in plan
