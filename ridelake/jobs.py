@@ -272,6 +272,12 @@ def dim_users(spark: SparkSession, source_dir: str, root: str | None = None) ->
     return _publish_gold(spark, source_dir, GOLD_USERS, root)
 
 
+def gold_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every gold table that keeps its contract, and report on all four."""
+    tables = Star.build(landing(spark, source_dir), DEFAULT_AS_OF, checked=False)
+    return pipeline.publish_gold(spark, tables, lake_root(spark, root))
+
+
 def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     return pipeline.full_refresh(spark, landing(spark, source_dir), lake_root(spark, root), DEFAULT_AS_OF)
 
@@ -290,6 +296,12 @@ def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return archives.landing_manifest(trip_archives(spark, source_dir))
 
 
+def landing_to_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the newest version of every landed CSV and ZIP file into the bronze datasets of its entity."""
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/landing_files.parquet")
+    return pipeline.load_landed_files(files, lake_root(spark, root))
+
+
 def csv_row_width_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return archives.csv_row_width_audit(trip_archives(spark, source_dir))
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ridelake import jobs
 from ridelake.operators.contracts import enforce_varchar
+from ridelake.operators.star import Star
+from ridelake.plans.pipeline import publish_gold
 from ridelake.sources.landing import csv_scan
 from ridelake.sources.tables import path_overwrite, table_overwrite
 from ridelake.specs import ENTITY_COLUMNS, silver_spec
@@ -108,3 +110,18 @@ def test_questions_read_only_their_columns_and_their_own_sources(spark, scratch)
         jobs.ride_time_by_hour(spark, source).collect()
     plan = jobs.ride_time_by_hour(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<trip_counter:int,start_at_time_id:int,total_trip_time_seconds:int>" in plan
+
+
+def test_a_refused_gold_table_keeps_its_contents_and_stops_no_other(spark, scratch):
+    root = os.path.join(scratch, "lake-" + uuid.uuid4().hex[:8])
+    good = Star.build(jobs.landing(spark, data_dir("sf0.001")), checked=False)
+    first = {r.table_name: r for r in publish_gold(spark, good, root).collect()}
+    assert all(r.published and r.row_count for r in first.values()) and len(first) == 4
+    before = spark.table("gold_trips").count()
+    bad_trips = good.trips.limit(7).withColumn("user_id", F.lit(None).cast("int"))
+    bad_stations = good.stations.withColumn("station_name", F.rpad(F.lit("x"), 76, "x"))
+    bad = Star(bad_trips, good.payments.limit(3), good.users, bad_stations)
+    second = {r.table_name: r for r in publish_gold(spark, bad, root).collect()}
+    assert second["gold_trips"].null_rows == 7 and not second["gold_trips"].published
+    assert second["gold_stations"].over_long_rows == second["gold_stations"].row_count
+    assert spark.table("gold_trips").count() == before and spark.table("gold_payments").count() == 3
