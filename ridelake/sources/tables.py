@@ -86,10 +86,6 @@ def path_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
-def path_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
-
-
 def table_exists(spark: SparkSession, name: str) -> bool:
     return bool(spark.catalog.tableExists(name))
 
