@@ -109,7 +109,8 @@ def train_quality(
             rows = [gram_buckets(data or b"").tobytes() for data in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["y", "grams"])
 
-    counted = texts.join(known, "id").select("y", "text").mapInArrow(count, "gram bigint, n0 bigint, n1 bigint")
+    # Labels grow with the texts, so both sides are shuffled at every size.
+    counted = texts.join(known.hint("merge"), "id").select("y", "text").mapInArrow(count, "gram bigint, n0 bigint, n1 bigint")
     counts = counted.groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
     totals = np.ones((2, 1 << BUCKET_BITS))
     totals[0, counts["gram"]] += counts["n0"]
