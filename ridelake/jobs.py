@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.star import DEFAULT_AS_OF, Landing, Star
+from ridelake.operators.star import rider_history as build_rider_history
 from ridelake.plans.gold import SourceStar
 from ridelake.plans import approx, audits, pipeline, rides, riders, spend, stations
 from ridelake.operators import learn, upsert
 from ridelake.operators.contracts import enforce_varchar
-from ridelake.session import lake_root, source_tag, stream_checkpoint
+from ridelake.session import lake_root, materialize, source_tag, stream_checkpoint
 from ridelake.sources import archives
 from ridelake.streaming import archives as stream_archives
 from ridelake.streaming import trips as stream_trips
@@ -27,9 +28,12 @@ from ridelake.sources.tables import path_overwrite, table_overwrite
 from ridelake.specs import (
     ENTITIES,
     GOLD_PAYMENTS,
+    GOLD_RIDER_HISTORY,
+    GOLD_RIDER_SEGMENTS,
     GOLD_STATIONS,
     GOLD_TRIPS,
     GOLD_USERS,
+    PUBLIC_TRIPS,
     QUARANTINE_PAYMENTS,
     QUARANTINE_TRIPS,
 )
@@ -175,6 +179,15 @@ def station_daily_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.station_daily_flow(star(spark, source_dir))
 
 
+def station_rebalancing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.station_rebalancing_plan(star(spark, source_dir))
+
+
+def public_trip_release(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish all rides for the public, without anything about the riders."""
+    return table_overwrite(stations.public_trips(star(spark, source_dir)), PUBLIC_TRIPS, lake_root(spark, root))
+
+
 def station_rolling_7day_rides(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.station_rolling_7day_rides(star(spark, source_dir))
 
@@ -272,6 +285,14 @@ def dim_users(spark: SparkSession, source_dir: str, root: str | None = None) ->
     return _publish_gold(spark, source_dir, GOLD_USERS, root)
 
 
+def rider_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish what each landed rider extract changed: one row per user and stretch of time with the same values."""
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/landing_files.parquet")
+    lake = lake_root(spark, root)
+    path = path_overwrite(pipeline.landed_rider_extracts(files), f"{lake}/bronze/rider_extracts")
+    return table_overwrite(build_rider_history(spark.read.parquet(path)), GOLD_RIDER_HISTORY, lake)
+
+
 def gold_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Publish every gold table that keeps its contract, and report on all four."""
     tables = Star.build(landing(spark, source_dir), DEFAULT_AS_OF, checked=False)
@@ -432,5 +453,11 @@ def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     return learn.churn_prediction(star(spark, source_dir))
 
 
+def rider_segments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every rider's segment as a dimension for the ride and spend questions."""
+    patterns = materialize(learn.riding_pattern(star(spark, source_dir)))
+    return table_overwrite(learn.rider_segments(patterns), GOLD_RIDER_SEGMENTS, lake_root(spark, root))
+
+
 def station_zones_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
     return learn.station_zones(star(spark, source_dir))

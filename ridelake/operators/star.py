@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import age_years, date_key, duration_seconds
@@ -138,9 +138,13 @@ def dim_stations(stations: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_users(riders: DataFrame) -> DataFrame:
-    """``gold_users``: distinct converted riders; a user_id may repeat when other fields differ."""
+def dim_users(riders: DataFrame, *kept: str) -> DataFrame:
+    """``gold_users``: distinct converted riders; a user_id may repeat when other fields differ.
+
+    Columns named in ``kept`` stay as they are.
+    """
     return riders.select(
+        *kept,
         to_int("rider_id").alias("user_id"),
         varchar_cut("address", _limit("riders", "address")).alias("address"),
         F.col("first").alias("first_name"),
@@ -152,6 +156,31 @@ def dim_users(riders: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def rider_history(extracts: DataFrame) -> DataFrame:
+    """``gold_rider_history``: one row for each stretch of full extracts that list a user with the same values.
+
+    ``extracts`` holds the text fields of all rider extracts and the date of each in ``extract_date``; a
+    date whose extract lists nobody is a row of NULLs.  A user who is missing from an extract
+    has left, and gets a new row on return.  Of different rows for a user in
+    one extract, the greatest counts.
+    """
+    dates = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").collect()]
+    spark = extracts.sparkSession
+    order = spark.createDataFrame(list(enumerate(dates)), "number int, extract_date date")
+    users = dim_users(extracts, "extract_date").where(F.col("user_id").isNotNull())
+    values = [c for c in users.columns if c != "extract_date"]
+    listed = users.groupBy("extract_date", "user_id").agg(F.max(F.struct(*values)).alias("row"))
+    listed = listed.join(F.broadcast(order), "extract_date").select("number", "row.*")
+    # Within equal values, the extract's number less the row's place stays the same as long as no extract is missing.
+    stretch = F.col("number") - F.row_number().over(Window.partitionBy(*values).orderBy("number"))
+    runs = listed.withColumn("stretch", stretch).groupBy(*values, "stretch").agg(
+        F.min("number").alias("number"), (F.max("number") + 1).alias("until")
+    )
+    ends = order.select(F.col("number").alias("until"), F.col("extract_date").alias("valid_to"))
+    dated = runs.join(F.broadcast(order), "number").join(F.broadcast(ends), "until", "left")
+    return dated.select(*values, F.col("extract_date").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
 def user_profile(users: DataFrame) -> DataFrame:
     """One row per user_id: membership (true if any row says true, else false if any says false),
     earliest birth date, earliest account start and latest account end."""

@@ -15,12 +15,14 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     FloatType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 
@@ -188,6 +190,57 @@ GOLD_TIME = TableSpec(
     ("time_id",),
 )
 
+GOLD_RIDER_HISTORY = TableSpec(
+    "gold_rider_history", "gold",
+    (
+        Column("user_id", IntegerType(), required=True),
+        Column("address", StringType()),
+        Column("first_name", StringType()),
+        Column("second_name", StringType()),
+        Column("birth_date", DateType()),
+        Column("is_member", BooleanType()),
+        Column("member_start_date_id", LongType()),
+        Column("member_end_date_id", LongType()),
+        Column("valid_from", DateType(), required=True),
+        Column("valid_to", DateType()),
+        Column("is_current", BooleanType(), required=True),
+    ),
+    ("user_id", "valid_from"),
+)
+
+GOLD_RIDER_SEGMENTS = TableSpec(
+    "gold_rider_segments", "gold",
+    (
+        Column("user_id", IntegerType(), required=True),
+        Column("rides", LongType()),
+        Column("commute_share", DoubleType()),
+        Column("weekend_share", DoubleType()),
+        Column("long_share", DoubleType()),
+        Column("segment", StringType()),
+    ),
+    ("user_id",),
+)
+
+# Rides for anyone to read: nothing in it says who rode.
+PUBLIC_TRIPS = TableSpec(
+    "public_trips", "public",
+    (
+        Column("trip_id", StringType()),
+        Column("rideable_type", StringType()),
+        Column("started_at", TimestampType()),
+        Column("ended_at", TimestampType()),
+        Column("start_station_id", StringType()),
+        Column("start_station_name", StringType()),
+        Column("start_latitude", FloatType()),
+        Column("start_longitude", FloatType()),
+        Column("end_station_id", StringType()),
+        Column("end_station_name", StringType()),
+        Column("end_latitude", FloatType()),
+        Column("end_longitude", FloatType()),
+        Column("is_member", BooleanType()),
+    ),
+)
+
 GOLD_SPECS: dict[str, TableSpec] = {
     s.name: s for s in (GOLD_PAYMENTS, GOLD_STATIONS, GOLD_TRIPS, GOLD_DATE, GOLD_TIME, GOLD_USERS)
 }
