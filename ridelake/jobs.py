@@ -388,7 +388,7 @@ def streaming_rider_sessions(spark: SparkSession, source_dir: str, root: str | N
 def streaming_trip_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     sink, checkpoint = _stream_paths(spark, "streaming_trip_dedup", source_dir, root)
     run_until_caught_up(stream_trips.start_trip_dedup(_trips_stream(spark, source_dir), sink, checkpoint))
-    return spark.read.parquet(sink)
+    return stream_trips.trip_dedup_result(spark, sink)
 
 
 def streaming_daily_spend(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
