@@ -19,7 +19,9 @@ WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else 0
 
 
 def words_of(data: bytes) -> list[bytes]:
-    return data.lower().translate(WORD_BYTES).split()
+    """The words of a UTF-8 text in lower case, accented letters included."""
+    lowered = data.lower() if data.isascii() else data.decode("utf-8", "replace").lower().encode()
+    return lowered.translate(WORD_BYTES).split()
 
 
 @dataclass(frozen=True)

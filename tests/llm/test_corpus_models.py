@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from ridelake.llm import jobs
 from ridelake.llm.decontaminate import common_words, find_leaks, right_basis
@@ -80,10 +79,10 @@ def test_basis_spans_the_leading_singular_vectors(spark):
     assert np.linalg.norm(basis @ basis.T - exact @ exact.T) < 1e-3
 
 
-def test_exact_leaks_of_the_documents(spark):
-    folder = data_dir("sf0.01")
-    items = [(r.item_id, r.text) for r in jobs.read(spark, folder, "benchmark").collect()]
-    docs = jobs.read(spark, folder, "documents")
-    whole = {(r.doc_id, i) for i, text in items for r in docs.where(F.col("text").contains(text)).select("doc_id").collect()}
+def test_whole_benchmark_items_are_found_in_any_case(spark):
+    folder = data_dir("sf0.1")
+    items = [(r.item_id, r.text.lower()) for r in jobs.read(spark, folder, "benchmark").collect()]
+    docs = [(r.doc_id, r.text.lower()) for r in jobs.read(spark, folder, "documents").where("text is not null").collect()]
+    whole = {(doc, item) for doc, text in docs for item, passage in items if passage in text}
     found = {(r.doc_id, r.item_id) for r in jobs.benchmark_leaks(spark, folder).collect()}
     assert whole and whole <= found and len(found) <= len(whole) + 1
