@@ -93,13 +93,14 @@ def right_basis(passages: DataFrame, n_terms: int, rank: int, rounds: int = 2) -
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
     item_text: str = "text", answer: str | None = None, rank: int = 256, similarity: float = 0.6,
-    overlap: float = 0.8, paraphrase: float = 0.6, common: float = 0.2, block: int = 4000,
+    overlap: float = 0.8, paraphrase: float = 0.6, block: int = 4000,
 ) -> DataFrame:
     """(key, item_id, overlap) for each pair of a document and a benchmark item that it contains.
 
-    Terms weigh by their rarity in the whole of ``docs``; those in over a ``common`` share of
-    the texts don't weigh.  Passages of documents and items meet in a latent space of
-    ``rank`` dimensions.  A pair with a cosine of at least ``similarity`` is a leak if
+    Terms weigh by their rarity among the benchmark's passages, so an item is found however
+    many texts hold it.  Passages of documents and items meet in a latent space of
+    ``rank`` dimensions.  A pair is a leak if what the two share has a cosine of at least
+    ``similarity`` with the item's passage, and
     the item's words occur there in order to ``overlap``, or to ``paraphrase`` with the
     answer word for word.  Items of under 8 words must occur whole.
 
@@ -108,15 +109,14 @@ def find_leaks(
     rows that repeat a key are searched together, repeated items too.
     """
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("binary").alias("text"))
-    n_docs = texts.count()
     columns = [F.col(f"`{item}`").cast("long"), F.col(f"`{item_text}`"), F.col(f"`{answer}`") if answer else F.lit(None).cast("string")]
     found, waiting = None, []
     for row in benchmark.select(*columns).dropDuplicates().toLocalIterator():
         waiting += item_passages(*row)
         if len(waiting) >= block:
-            found, waiting = joined(found, search(texts, n_docs, waiting, rank, similarity, overlap, paraphrase, common)), []
+            found, waiting = joined(found, search(texts, waiting, rank, similarity, overlap, paraphrase)), []
     if waiting or found is None:
-        found = joined(found, search(texts, n_docs, waiting, rank, similarity, overlap, paraphrase, common))
+        found = joined(found, search(texts, waiting, rank, similarity, overlap, paraphrase))
     return found.groupBy("key", "item_id").agg(F.max("overlap").alias("overlap")).withColumnRenamed("key", key)
 
 
@@ -124,45 +124,33 @@ def joined(left: DataFrame | None, right: DataFrame) -> DataFrame:
     return right if left is None else left.unionByName(right)
 
 
-def search(
-    texts: DataFrame, n_docs: int, passages: list[Passage], rank: int, similarity: float, overlap: float, paraphrase: float, common: float
-) -> DataFrame:
+def search(texts: DataFrame, passages: list[Passage], rank: int, similarity: float, overlap: float, paraphrase: float) -> DataFrame:
     """(key, item_id, overlap) for the leaks of one block of benchmark passages."""
     vocabulary = {w: i for i, w in enumerate(sorted({w for p in passages for w in p.words}))}
     result = texts.select("key").schema.add("item_id", "long").add("overlap", "double")
-    if not vocabulary or not n_docs:
+    if not vocabulary:
         return texts.sparkSession.createDataFrame([], result)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for batch in batches:
-            for data in batch.column(1).to_pylist():
-                counts.update(vocabulary.keys() & set(words_of(data or b"")))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([vocabulary[w] for w in counts], pa.int64()), pa.array(list(counts.values()), pa.int64())], names=["term", "n"]
-        )
-
-    rarity = np.full(len(vocabulary), np.log(n_docs + 1.0))
-    for row in texts.mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        rarity[row.term] = np.log((n_docs + 1) / row.n) if row.n <= max(common * n_docs, 1) else 0.0
+    holders = Counter(vocabulary[w] for p in passages for w in set(p.words))
+    rarity = np.log((len(passages) + 1) / np.array([holders[t] for t in range(len(vocabulary))]))
 
-    rows = []
+    rows, lengths = [], []
     for p in passages:
         terms, n = np.unique([vocabulary[w] for w in p.words], return_counts=True)
         weights = n * rarity[terms]
-        rows.append((terms.tolist(), (weights / max(np.linalg.norm(weights), 1e-9)).tolist()))
+        lengths.append(np.linalg.norm(weights))
+        rows.append((terms.tolist(), (weights / lengths[-1]).tolist()))
     table = texts.sparkSession.createDataFrame(rows, "terms array<bigint>, weights array<double>")
-    basis = right_basis(table, len(vocabulary), rank)
-    items = np.array([np.asarray(w) @ basis[t] for t, w in rows], np.float32)
-    items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
-    places = np.vstack([basis * rarity[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
-    weighty = np.append(rarity > 0, False)
+    basis = right_basis(table, len(vocabulary), min(rank, len(rows)))
+    # A window's product with a column is the share of the passage's squared length that it holds; other words around it don't lower that.
+    items = np.array([np.asarray(w) @ basis[t] / length for (t, w), length in zip(rows, lengths)], np.float32).T
+    places = (basis * rarity[:, None]).astype(np.float32)
     half = PASSAGE // 2
 
     def leaks(data: bytes) -> dict[int, float]:
         words = words_of(data)
         terms = np.fromiter((vocabulary.get(w, -1) for w in words), np.int64, len(words))
-        at = np.flatnonzero(weighty[terms])
+        at = np.flatnonzero(terms >= 0)
         best: dict[int, float] = {}
         if not len(at):
             return best
@@ -170,8 +158,7 @@ def search(
         first = np.flatnonzero(np.diff(at // half, prepend=-1))
         halves[at[first] // half] = np.add.reduceat(places[terms[at]], first, axis=0)
         windows = halves[:-1] + halves[1:]
-        windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-        for w, i in zip(*np.nonzero(windows @ items.T >= similarity)):
+        for w, i in zip(*np.nonzero(windows @ items >= similarity**2)):
             p = passages[i]
             region = words[max(w - 1, 0) * half : (w + 3) * half]
             share = common_words(p.words, region) / len(p.words)
