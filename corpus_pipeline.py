@@ -15,6 +15,9 @@ from ridelake.llm import decontaminate, nbsvm, pieces, quality_rules, simhash
 from ridelake.llm.common import store
 from ridelake.llm.jobs import quality_model, read, vocabulary
 
+ROW = "corpus_row"
+"""Column that tells rows apart within a stage."""
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier takes for good ones."""
@@ -31,16 +34,25 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return cleaned.select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as ids may be missing or repeated; stored, so that every later read sees the same numbers."""
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; of rows that repeat its id, one."""
-    first = simhash.near_duplicates(docs, shingle=3, radius=2).select("component_id").distinct()
-    return docs.join(first, docs["doc_id"] == first["component_id"], "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: that with the smallest id, or any if none has an id."""
+    rows = numbered(docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW).alias("place"), "text")
+    groups = simhash.near_duplicates(ranked, key="place", shingle=3, radius=2)
+    first = groups.where(F.col("place") == F.col("component_id")).select(f"place.{ROW}")
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontaminate.find_leaks(rows, read(spark, folder, "benchmark"), key=ROW).select(ROW).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

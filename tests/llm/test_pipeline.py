@@ -3,7 +3,7 @@
 import corpus_pipeline
 from ridelake.llm import jobs
 from tests.conftest import data_dir
-from tests.llm.rows import documents
+from tests.llm.rows import PROSE, documents
 
 
 def test_stages_keep_columns_and_only_remove_documents(spark):
@@ -28,3 +28,16 @@ def test_stages_accept_odd_and_missing_rows(spark):
         for name, stage in corpus_pipeline.STAGES:
             assert stage(spark, rows, folder).count() <= rows.count(), name
     assert corpus_pipeline.drop_near_duplicates(spark, docs, folder).where("doc_id < 2").count() == 1
+
+
+def test_missing_and_repeated_ids_cost_no_document(spark):
+    folder = data_dir("sf0.001")
+    item = jobs.read(spark, folder, "benchmark").orderBy("item_id").first().text
+    other = "A baker sold warm bread near the harbour while gulls circled over boats that waited for the evening tide."
+    third = "Snow closed the mountain pass for nine days, and the post was carried over on skis by two brothers."
+    texts = [(None, PROSE), (None, PROSE), (None, other), (7, PROSE), (7, third), (7, item), (None, item + " " + third)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, PROSE), *texts[2:3], *texts[4:]], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(texts[:5], key=str)
