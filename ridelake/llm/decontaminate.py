@@ -105,16 +105,18 @@ def find_leaks(
     answer word for word.  Items of under 8 words must occur whole.
 
     The benchmark is searched in blocks of ``block`` passages, so its size bounds neither
-    memory nor what is sent to the tasks.  Null and empty texts hold and match nothing;
+    memory nor what is sent to the tasks.  A block never has more passages than ``rank``,
+    as the space would then lose part of them.  Null and empty texts hold and match nothing;
     rows that repeat a key are searched together, repeated items too.
     """
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("binary").alias("text"))
     columns = [F.col(f"`{item}`").cast("long"), F.col(f"`{item_text}`"), F.col(f"`{answer}`") if answer else F.lit(None).cast("string")]
-    found, waiting = None, []
+    found, waiting, size = None, [], min(block, rank)
     for row in benchmark.select(*columns).dropDuplicates().toLocalIterator():
         waiting += item_passages(*row)
-        if len(waiting) >= block:
-            found, waiting = joined(found, search(texts, waiting, rank, similarity, overlap, paraphrase)), []
+        while len(waiting) >= size:
+            found = joined(found, search(texts, waiting[:size], rank, similarity, overlap, paraphrase))
+            waiting = waiting[size:]
     if waiting or found is None:
         found = joined(found, search(texts, waiting, rank, similarity, overlap, paraphrase))
     return found.groupBy("key", "item_id").agg(F.max("overlap").alias("overlap")).withColumnRenamed("key", key)

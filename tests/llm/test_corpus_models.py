@@ -68,6 +68,16 @@ def test_an_item_in_a_third_of_all_texts_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(copies, benchmark).collect()} == {(0, 0), (1, 0)}
 
 
+def test_more_items_than_dimensions(spark):
+    random.seed(6)
+    words = invented(150)
+    items = [random.sample(words, random.randrange(15, 60)) for _ in range(36)]
+    texts = [" ".join(random.sample(words, 60) + item + random.sample(words, 60)) for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark, rank=12).collect()}
+    assert found == {(i, i) for i in range(36)}
+
+
 def test_common_subsequence():
     def plain(a, b):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
