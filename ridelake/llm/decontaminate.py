@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE = 64
-"""Words in a passage; passages overlap by half."""
+"""Words in a passage."""
+
+STEP = 12
+"""Words from one passage's start to the next: a quote of 52 words, four fifths of a passage, then lies whole in one."""
 
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else 0x20 for b in range(256))
 """Byte table that leaves digits, lower-case letters and all bytes above ASCII, and blanks the rest."""
@@ -38,7 +41,7 @@ def item_passages(item: int, text: str | None, answer: str | None) -> list[Passa
     words = words_of((text or "").encode())
     last = [s for s in (text or "").replace("?", ".").replace("!", ".").replace("\n", ".").split(".") if words_of(s.encode())]
     reply = words_of((answer if answer is not None else last[-1] if last else "").encode())
-    starts = range(0, max(len(words) - PASSAGE // 2, 1), PASSAGE // 2) if len(words) > PASSAGE else [0]
+    starts = range(0, len(words) - PASSAGE + STEP, STEP) if len(words) > PASSAGE else [0]
     return [Passage(item, words[s : s + PASSAGE], reply) for s in starts if words]
 
 

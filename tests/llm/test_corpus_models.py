@@ -78,6 +78,15 @@ def test_more_items_than_dimensions(spark):
     assert found == {(i, i) for i in range(36)}
 
 
+def test_quotes_from_anywhere_in_a_long_item(spark):
+    random.seed(8)
+    item = invented(200)
+    benchmark = spark.createDataFrame([(0, " ".join(item[:-4]) + ". " + " ".join(item[-4:]))], "item_id bigint, text string")
+    quotes = [item[s : s + 52] for s in range(0, 149, 4)] + [item[14:84]]
+    texts = [" ".join(invented(45) + quote + invented(45)) for quote in quotes]
+    assert find_leaks(documents(spark, texts), benchmark).count() == len(texts)
+
+
 def test_common_subsequence():
     def plain(a, b):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
