@@ -59,10 +59,10 @@ def test_planted_passages_are_found_and_others_left_alone(spark):
 def test_an_item_in_a_third_of_all_texts_is_found(spark):
     random.seed(5)
     items = [invented(n) for n in (12, 30, 55)]
-    texts = [" ".join(invented(90) + (items[i % 2] if i % 3 == 0 else []) + invented(40)) for i in range(60)]
+    texts = [" ".join(invented(90) + (items[0] if i % 3 == 0 else []) + invented(40)) for i in range(60)]
     texts[1] += " " + " ".join(items[2])
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
-    expected = {(i, i % 2) for i in range(0, 60, 3)} | {(1, 2)}
+    expected = {(i, 0) for i in range(0, 60, 3)} | {(1, 2)}
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()} == expected
     copies = documents(spark, [texts[0]] * 2)
     assert {(r.doc_id, r.item_id) for r in find_leaks(copies, benchmark).collect()} == {(0, 0), (1, 0)}
