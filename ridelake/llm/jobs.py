@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontaminate, licenses, nbsvm, pieces, quality_rules, shards, simhash, token_file, warc
+from ridelake.llm import collocations, decontaminate, licenses, mtree, nbsvm, pieces, quality_rules, shards, simhash, token_file, warc
 from ridelake.llm.common import shared_folder
 
 
@@ -93,3 +93,13 @@ def mixed_shards(spark: SparkSession, folder: str, count: int = 24) -> DataFrame
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five stored vectors with the greatest inner products for every fiftieth vector."""
+    return mtree.greatest_products(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.phrase_collocations(read(spark, folder, "documents"))
