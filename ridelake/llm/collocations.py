@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.common import store
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 """Text that one block gathers before it is passed on."""
 
 PARTITION_PHRASES = 2 << 20
@@ -75,13 +75,16 @@ class Words:
     """The words of a block by place, numbered, with a break between pieces, and the hashes of its phrases."""
 
     def __init__(self, lang: str, text: bytes):
-        self.words = list(filter(None, text.replace(b"\n", b" \n ").split(b" ")))
-        numbers = {w: i for i, w in enumerate(dict.fromkeys(self.words))}
-        self.size = len(numbers)
-        self.number = np.fromiter(map(numbers.__getitem__, self.words), np.int64, len(self.words))
+        words = list(filter(None, text.replace(b"\n", b" \n ").split(b" ")))
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        self.vocabulary = list(numbers)
+        self.number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         self.is_word = self.number != numbers.get(b"\n", -1)
         seed = xxhash.xxh64_intdigest(lang.encode())
-        self.hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in numbers), np.uint64, self.size)[self.number]
+        self.hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in numbers), np.uint64, len(numbers))[self.number]
+
+    def phrase(self, place: int, words: int) -> str:
+        return b" ".join([self.vocabulary[i] for i in self.number[place : place + words]]).decode()
 
     def phrases(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1 to ``longest`` words: whether a phrase of so many words starts at each place, and its hash."""
@@ -130,7 +133,7 @@ def frequent_phrases(blocks: DataFrame, longest: int, threshold: int) -> DataFra
 
     def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for block, lang, text in (tuple(v.as_py() for v in row) for row in zip(*batch.columns)):
                 keys = np.sort(np.concatenate([mixed[starts] for starts, mixed in Words(lang, text).phrases(longest)]))
                 first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
                 counts, keys = np.diff(np.append(first, len(keys))).astype(np.uint32), keys[first] >> np.uint64(32 - bits)
@@ -164,15 +167,15 @@ def frequent_phrases(blocks: DataFrame, longest: int, threshold: int) -> DataFra
         lang, text = texts["lang"][0].as_py(), texts["text"][0].as_py()
         block = Words(lang, text)
         out = [("", 0, int(block.is_word.sum()))]
-        name, known = np.zeros(len(block.words), np.int64), np.ones(len(block.words) + 1, bool)
+        name, known = np.zeros(len(block.number), np.int64), np.ones(len(block.number) + 1, bool)
         for words, (starts, mixed) in enumerate(block.phrases(longest), 1):
             place = np.flatnonzero(starts & known[: len(starts)] & known[1 : len(starts) + 1])
             place = place[np.isin(mixed[place] >> np.uint64(32 - bits), keys)]
-            exact = name[place] * block.size + block.number[place + words - 1]
+            exact = name[place] * len(block.vocabulary) + block.number[place + words - 1]
             _, first, names, counts = np.unique(exact, return_index=True, return_inverse=True, return_counts=True)
-            known = np.zeros(len(block.words) + 1, bool)
+            known = np.zeros(len(block.number) + 1, bool)
             known[place], name[place] = True, names
-            out += [(b" ".join(block.words[p : p + words]).decode(), words, n) for p, n in zip(place[first].tolist(), counts.tolist())]
+            out += [(block.phrase(p, words), words, n) for p, n in zip(place[first].tolist(), counts.tolist())]
         phrase, words, n = zip(*out)
         return pa.table({"lang": [lang] * len(out), "phrase": phrase, "words": pa.array(words, pa.int32()), "n": pa.array(n, pa.int64())})
 
