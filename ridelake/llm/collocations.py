@@ -21,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -83,8 +84,10 @@ class Words:
         seed = xxhash.xxh64_intdigest(lang.encode())
         self.hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in numbers), np.uint64, len(numbers))[self.number]
 
-    def phrase(self, place: int, words: int) -> str:
-        return b" ".join([self.vocabulary[i] for i in self.number[place : place + words]]).decode()
+    def written(self, places: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words at these places as text."""
+        words = pa.array(self.vocabulary, pa.binary()).cast(pa.string())
+        return pc.binary_join_element_wise(*[words.take(pa.array(self.number[places + i])) for i in range(size)], " ")
 
     def phrases(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1 to ``longest`` words: whether a phrase of so many words starts at each place, and its hash."""
@@ -104,6 +107,13 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def among(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the ordered ``keys``."""
+    if not len(keys):
+        return np.zeros(len(values), bool)
+    return keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values
+
+
 def frequent(parts: list[tuple[np.ndarray, np.ndarray]], threshold: int, spare: int = SPARE) -> np.ndarray:
     """Keys, in order, among which is each whose counts over all ``parts`` (keys, counts) reach the threshold.
 
@@ -155,7 +165,7 @@ def frequent_phrases(blocks: DataFrame, longest: int, threshold: int) -> DataFra
             for once, more, counts in zip(*rows)
         ]
         found = frequent(parts, threshold)
-        back = [keys[np.isin(keys, found)].tobytes() for keys, _ in parts]
+        back = [keys[among(keys, found)].tobytes() for keys, _ in parts]
         return pa.table({"part": table["part"], "block": table["block"], "keys": pa.array(back, pa.binary())})
 
     def count_phrases(texts: pa.Table, survivors: pa.Table) -> pa.Table:
@@ -166,18 +176,21 @@ def frequent_phrases(blocks: DataFrame, longest: int, threshold: int) -> DataFra
         keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
         lang, text = texts["lang"][0].as_py(), texts["text"][0].as_py()
         block = Words(lang, text)
-        out = [("", 0, int(block.is_word.sum()))]
+        found = [pa.table({"lang": [lang], "phrase": [""], "words": pa.array([0], pa.int32()), "n": [int(block.is_word.sum())]})]
         name, known = np.zeros(len(block.number), np.int64), np.ones(len(block.number) + 1, bool)
         for words, (starts, mixed) in enumerate(block.phrases(longest), 1):
             place = np.flatnonzero(starts & known[: len(starts)] & known[1 : len(starts) + 1])
-            place = place[np.isin(mixed[place] >> np.uint64(32 - bits), keys)]
+            place = place[among(mixed[place] >> np.uint64(32 - bits), keys)]
             exact = name[place] * len(block.vocabulary) + block.number[place + words - 1]
             _, first, names, counts = np.unique(exact, return_index=True, return_inverse=True, return_counts=True)
             known = np.zeros(len(block.number) + 1, bool)
             known[place], name[place] = True, names
-            out += [(block.phrase(p, words), words, n) for p, n in zip(place[first].tolist(), counts.tolist())]
-        phrase, words, n = zip(*out)
-        return pa.table({"lang": [lang] * len(out), "phrase": phrase, "words": pa.array(words, pa.int32()), "n": pa.array(n, pa.int64())})
+            phrases = block.written(place[first], words)
+            found.append(pa.table({
+                "lang": pa.array([lang] * len(first), pa.string()), "phrase": phrases,
+                "words": pa.array(np.full(len(first), words, np.int32)), "n": pa.array(counts, pa.int64()),
+            }))
+        return pa.concat_tables(found)
 
     hashes = blocks.mapInArrow(count_hashes, "part int, block bigint, once binary, more binary, counts binary")
     survivors = hashes.groupBy("part").applyInArrow(keep_frequent, "part int, block bigint, keys binary").where("octet_length(keys) > 0")
