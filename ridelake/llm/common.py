@@ -84,17 +84,20 @@ class ChunkIds(dict):
     """Token ids (packed int32) by chunk of text, worked out when first asked for.
 
     Words repeat a lot, so a worker that remembers up to ``limit`` short chunks
-    tokenizes few of them twice; when full it starts afresh.
+    tokenizes few of them twice.  When full it starts afresh or, with ``keep``, stays as
+    it is: the first chunks seen include nearly all frequent ones.
     """
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], limit: int = 600_000, longest: int = 40):
+    def __init__(self, encode: Callable[[str], Sequence[int]], limit: int = 600_000, longest: int = 40, keep: bool = False):
         super().__init__()
-        self.encode, self.limit, self.longest = encode, limit, longest
+        self.encode, self.limit, self.longest, self.keep = encode, limit, longest, keep
 
     def __missing__(self, chunk: str) -> bytes:
         packed = np.array(self.encode(chunk), np.int32).tobytes()
         if len(chunk) <= self.longest:
             if len(self) >= self.limit:
+                if self.keep:
+                    return packed
                 self.clear()
             self[chunk] = packed
         return packed

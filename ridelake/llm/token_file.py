@@ -92,11 +92,45 @@ class Code:
         return found.T.reshape(-1)[:n]
 
 
+LETTERS, MARKS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f", r"!-&(-/:-@\[-`{-~"
+"""Latin letters, and ASCII punctuation less the apostrophe."""
+
+PLAIN_CHUNK = re.compile(f"( ?[{LETTERS}]+)([{MARKS}]*)")
+"""A word with marks after it, which byte-level tokenizers always take apart there and nowhere else."""
+
+
+class ByteLevelIds:
+    """Splits texts into chunks and gives the ids of each by a byte-level tokenizer in its JSON form."""
+
+    def __init__(self, tokenizer: str):
+        self.encoder = Tokenizer.from_str(tokenizer)
+        self.merge, split = self.encoder.model.tokenize, self.encoder.pre_tokenizer.pre_tokenize_str
+        plain = filter(re.compile(f"[ {LETTERS}{MARKS}]").match, map(chr, range(0x180)))
+        self.bytes_as_letters = {ord(c): split(c)[0][0] for c in plain}
+        added = [re.escape(t.content) for t in self.encoder.get_added_tokens_decoder().values()]
+        self.added = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True)) or '(?!)'})")
+        self.ids = ChunkIds(self.encode, keep=True)
+
+    def encode(self, chunk: str) -> list[int]:
+        """Ids of a chunk.  Plain words go straight to the tokenizer's merges, which skips its search for places to split."""
+        parts = PLAIN_CHUNK.fullmatch(chunk)
+        if not parts:
+            return self.encoder.encode(chunk, add_special_tokens=False).ids
+        return [t.id for part in parts.groups() if part for t in self.merge(part.translate(self.bytes_as_letters))]
+
+    def packed(self, text: str) -> bytes:
+        """The ids of a whole text as packed int32.  Added tokens are cut out first, as white space before them isn't split."""
+        parts = self.added.split(text)
+        chunks = CHUNKS.findall(text) if len(parts) == 1 else [
+            c for i, part in enumerate(parts) for c in ([part] if i % 2 else CHUNKS.findall(part))
+        ]
+        return b"".join(map(self.ids.__getitem__, chunks))
+
+
 @lru_cache(maxsize=1)
-def tokenizer_chunks(tokenizer: str) -> ChunkIds:
-    """Ids by chunk for a tokenizer in its JSON form, kept by each worker."""
-    encoder = Tokenizer.from_str(tokenizer)
-    return ChunkIds(lambda chunk: encoder.encode(chunk, add_special_tokens=False).ids)
+def byte_level_ids(tokenizer: str) -> ByteLevelIds:
+    """The last tokenizer used, kept by each worker."""
+    return ByteLevelIds(tokenizer)
 
 
 def write_token_file(
@@ -114,7 +148,7 @@ def write_token_file(
     width = np.uint16 if vocabulary <= 1 << 16 else np.uint32
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = tokenizer_chunks(tokenizer)
+        encoder = byte_level_ids(tokenizer)
         segment, first, keys, sizes, ids, size = TaskContext.get().partitionId(), 0, [], [], [], 0
         end = np.array([end_id], np.int32).tobytes()
 
@@ -127,7 +161,7 @@ def write_token_file(
 
         for batch in batches:
             for doc, string in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = b"".join(map(chunks.__getitem__, CHUNKS.findall(string.as_py() or ""))) + end
+                found = encoder.packed(string.as_py() or "") + end
                 keys.append(doc)
                 sizes.append(len(found) // 4)
                 ids.append(found)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ridelake.llm import warc
 from ridelake.llm.common import shared_folder
-from ridelake.llm.token_file import CHECKPOINT, Code, code_lengths, read_token_file, write_token_file
+from ridelake.llm.token_file import CHECKPOINT, ByteLevelIds, Code, code_lengths, read_token_file, write_token_file
 from tests.llm.rows import TEXTS, documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -88,6 +88,17 @@ def test_token_file_holds_every_text(spark):
         start += row.n_tokens
 
 
+def test_ids_are_those_of_the_library():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = ByteLevelIds(f.read())
+    texts = [t or "" for t in TEXTS] + [
+        "a\n\n<|endoftext|>  <|endoftext|>b \n<|endoftext|", "He said: (don't!) it's -- John's; x2 3y, straße... \u00aa\u00ba\u00d7 _a_ a'", " \u017f \u0180x!? \t\r\n end ",
+        "".join(map(chr, range(1, 0x250))), " ".join(map(chr, range(33, 0x250))), " , ".join(f"{chr(i)}a{chr(i)}." for i in range(33, 0x200)),
+    ]
+    for text in texts:
+        assert np.frombuffer(encoder.packed(text), np.int32).tolist() == encoder.encoder.encode(text, add_special_tokens=False).ids
+
+
 def test_token_file_of_no_texts(spark):
     path = shared_folder(spark, "tokens")
     write_token_file(documents(spark).limit(0), path, TOKENIZER, end_id=2)
