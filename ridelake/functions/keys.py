@@ -89,13 +89,14 @@ def duration_seconds(
 
     With ``source_tz`` unset the wall clock is UTC and the difference is plain
     arithmetic.  Otherwise both wall-clock times are read in that zone, so a
-    daylight-saving jump shortens or lengthens the ride as the clock does.
+    daylight-saving jump shortens or lengthens the ride as the clock does.  A difference
+    of more than 68 years, which INT can't hold, is NULL.
     """
     if source_tz is None or source_tz.upper() == "UTC":
         diff = (F.unix_date(end_day) - F.unix_date(start_day)).cast("bigint") * SECONDS_PER_DAY + (
             end_time - start_time
         )
-        return diff.cast("int")
+        return diff.try_cast("int")
 
     def utc_seconds(day: Column, secs: Column) -> Column:
         local = F.make_timestamp_ntz(
@@ -107,4 +108,4 @@ def duration_seconds(
             F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc)
         )
 
-    return (utc_seconds(end_day, end_time) - utc_seconds(start_day, start_time)).cast("int")
+    return (utc_seconds(end_day, end_time) - utc_seconds(start_day, start_time)).try_cast("int")

@@ -4,6 +4,7 @@ Every function returns a Column and never raises: malformed text becomes NULL,
 whatever the session's ANSI setting.  Each conversion first checks the exact
 text shape with a regular expression and only then casts, so lenient parsing
 (surrounding blanks, single-digit fields, fractional IDs) does not slip through.
+Patterns end in ``\\z``, because ``$`` also matches before a final line break.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FIRST_MINUTE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST_MINUTE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 DAY_FIRST_MINUTE_FORMAT = "dd/MM/yyyy HH:mm"
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.star import DEFAULT_AS_OF, Landing, Star
 from ridelake.operators.star import rider_history as build_rider_history
 from ridelake.plans.gold import SourceStar
-from ridelake.plans import approx, audits, pipeline, rides, riders, spend, stations
-from ridelake.operators import learn, upsert
+from ridelake.plans import approx, audits, changes, network, pipeline, privacy, rides, riders, spend, stations
+from ridelake.operators import learn, linkage, upsert
 from ridelake.operators.contracts import enforce_varchar
 from ridelake.session import lake_root, materialize, source_tag, stream_checkpoint
 from ridelake.sources import archives
@@ -173,6 +173,16 @@ def overlapping_rides(spark: SparkSession, source_dir: str) -> DataFrame:
     return riders.overlapping_rides(star(spark, source_dir))
 
 
+def account_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return riders.account_survival(star(spark, source_dir))
+
+
+def riders_registered_twice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Riders who also opened an account at a kiosk."""
+    kiosk = spark.read.parquet(f"{source_dir.rstrip('/')}/kiosk_accounts.parquet")
+    return linkage.riders_registered_twice(read_entity(spark, source_dir, "riders", LANDING_FORMAT), kiosk)
+
+
 # Stations -------------------------------------------------------------------
 
 def station_daily_flow(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,6 +218,22 @@ def ride_speed_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.ride_speed_by_type(star(spark, source_dir))
 
 
+def unusual_station_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.unusual_station_days(star(spark, source_dir))
+
+
+def frequent_station_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.frequent_station_sequences(star(spark, source_dir))
+
+
+def station_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.station_travel_times(star(spark, source_dir))
+
+
+def release_reidentification_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return privacy.release_reidentification_risk(star(spark, source_dir))
+
+
 def station_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.station_version_conflicts(star(spark, source_dir))
 
@@ -323,6 +349,18 @@ def landing_to_bronze(spark: SparkSession, source_dir: str, root: str | None = N
     return pipeline.load_landed_files(files, lake_root(spark, root))
 
 
+def landing_to_gold(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Carry the landed files of all entities into the silver and gold tables."""
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/landing_files.parquet")
+    return pipeline.landing_to_gold(files, lake_root(spark, root), DEFAULT_AS_OF)
+
+
+def gold_change_feed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rows that each landing date added to and removed from the gold tables."""
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/landing_files.parquet")
+    return changes.gold_change_feed(files, lake_root(spark, root), DEFAULT_AS_OF)
+
+
 def csv_row_width_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return archives.csv_row_width_audit(trip_archives(spark, source_dir))
 

@@ -46,11 +46,11 @@ def _as_date(d: str | dt.date | None) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
-def rider_keys(riders: DataFrame) -> DataFrame:
-    """The rider attributes facts need, one row per distinct (rider_id, birth date)."""
+def rider_keys(riders: DataFrame, *kept: str) -> DataFrame:
+    """The rider attributes facts need, one row per distinct (rider_id, birth date) and columns in ``kept``."""
     return (
         riders.where(F.col("rider_id").isNotNull())
-        .select("rider_id", to_int("rider_id").alias("user_id"), iso_date("birthday").alias("birth_date"))
+        .select(*kept, "rider_id", to_int("rider_id").alias("user_id"), iso_date("birthday").alias("birth_date"))
         .distinct()
     )
 
@@ -61,16 +61,24 @@ def trip_rows(
     """Converted trips of known riders, before dedup and before the NOT NULL check.
 
     Each trip pairs with every distinct (rider_id, birth date) of its rider.
+    """
+    return convert_trips(trips.join(rider_keys(riders), "rider_id", "inner"), as_of, source_tz)
+
+
+def convert_trips(trips: DataFrame, as_of: str | dt.date | None = None, source_tz: str | None = None, *kept: str) -> DataFrame:
+    """Typed rows of trips that have their rider's ``user_id`` and ``birth_date``; columns in ``kept`` stay as they are.
+
     Times are ``dd/MM/yyyy HH:mm`` wall clock; each text is parsed once.
     """
     as_of = _as_date(as_of)
     sd, st = day_first_minute("start_at")
     ed, et = day_first_minute("ended_at")
-    parsed = trips.join(rider_keys(riders), "rider_id", "inner").select(
-        "trip_id", "rideable_type", "start_station_id", "end_station_id", "user_id", "birth_date",
+    parsed = trips.select(
+        *kept, "trip_id", "rideable_type", "start_station_id", "end_station_id", "user_id", "birth_date",
         sd.alias("_sd"), st.alias("_st"), ed.alias("_ed"), et.alias("_et"),
     )
     return parsed.select(
+        *kept,
         "trip_id",
         F.lit(1).alias("trip_counter"),
         F.col("_st").alias("start_at_time_id"),
@@ -108,7 +116,13 @@ def fact_trips(
 def payment_rows(payments: DataFrame, riders: DataFrame) -> DataFrame:
     """Typed payments of known riders, before dedup and before the NOT NULL check."""
     known = riders.select("rider_id").where(F.col("rider_id").isNotNull())
-    return payments.join(known, "rider_id", "left_semi").select(
+    return convert_payments(payments.join(known, "rider_id", "left_semi"))
+
+
+def convert_payments(payments: DataFrame, *kept: str) -> DataFrame:
+    """Typed rows of payments; columns in ``kept`` stay as they are."""
+    return payments.select(
+        *kept,
         to_int("payment_id").alias("payment_id"),
         to_int("rider_id").alias("user_id"),
         date_key(iso_date("date")).alias("payment_date_id"),
@@ -128,9 +142,13 @@ def _limit(entity: str, column: str) -> int:
     return next(c.limit for c in ENTITY_COLUMNS[entity] if c.name == column)
 
 
-def dim_stations(stations: DataFrame) -> DataFrame:
-    """``gold_stations``: distinct stations with 32-bit float coordinates (field 3 is latitude)."""
+def dim_stations(stations: DataFrame, *kept: str) -> DataFrame:
+    """``gold_stations``: distinct stations with 32-bit float coordinates (field 3 is latitude).
+
+    Columns named in ``kept`` stay as they are.
+    """
     return stations.select(
+        *kept,
         "station_id",
         varchar_cut("name", _limit("stations", "name")).alias("station_name"),
         to_float("latitude").alias("station_latitude"),

@@ -4,7 +4,7 @@ Each ``sql/<query>.sql`` file is one SELECT over the gold relations that
 ``sql/star.sql`` derives from the four text sources, so the reference starts
 from the same raw tables as the Spark jobs and checks their parsing
 independently.  The tables are expected as views named ``riders``,
-``stations``, ``trips``, ``payments`` and ``trip_archives``.
+``stations``, ``trips``, ``payments``, ``trip_archives`` and ``kiosk_accounts``.
 """
 
 from __future__ import annotations

@@ -9,11 +9,13 @@ one rider's rides, or by the number of days, not by the rider's total rides.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import SECONDS_PER_DAY, date_of_key, month_index
-from ridelake.operators.star import Star, user_profile
+from ridelake.operators.star import DEFAULT_AS_OF, Star, user_profile
 from ridelake.plans.rides import membership
 from ridelake.plans.spend import spend_per_user
 
@@ -178,6 +180,31 @@ def rider_lifetime_summary(star: Star) -> DataFrame:
     )
 
 
+def account_survival(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of accounts that last beyond each age in days, for members and casual riders apart (Kaplan-Meier).
+
+    An account that is still open on ``as_of`` counts among those at risk up to its age on that day,
+    and never as closed.  Accounts are first reduced to counts per age, so the
+    running products span at most one row per day.
+    """
+    last = F.lit(as_of)
+    closes = date_of_key("end_date_id")
+    accounts = user_profile(star.users).select(
+        "is_member", date_of_key("start_date_id").alias("opened"), F.when(closes <= last, closes).alias("closed")
+    )
+    accounts = accounts.select(
+        "is_member", F.col("closed").isNotNull().cast("int").alias("closed"), "opened",
+        F.datediff(F.coalesce("closed", last), "opened").alias("days"),
+    )
+    ages = accounts.where("days >= 0").groupBy("is_member", "days").agg(F.count("*").alias("accounts"), F.sum("closed").alias("closed"))
+    older = Window.partitionBy("is_member").orderBy(F.desc("days"))
+    ages = ages.withColumn("at_risk", F.sum("accounts").over(older)).where("closed > 0")
+    younger = Window.partitionBy("is_member").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return ages.select(
+        "is_member", "days", "at_risk", "closed", F.product(1 - F.col("closed") / F.col("at_risk")).over(younger).alias("survival")
+    )
+
+
 OVERLAP_BUCKET_SECONDS = 3600
 
 
@@ -226,6 +253,6 @@ def overlapping_rides(star: Star) -> DataFrame:
 
 
 __all__ = [
-    "account_closures_by_month", "monthly_active_riders", "overlapping_rides", "rider_cohort_retention",
+    "account_closures_by_month", "account_survival", "monthly_active_riders", "overlapping_rides", "rider_cohort_retention",
     "rider_first_ride", "rider_lifetime_summary", "rider_ride_gaps", "rider_trip_chains", "SECONDS_PER_DAY",
 ]

@@ -4,8 +4,9 @@ Plain Parquet has no transaction log, and an overwriting write removes the
 old files before the new ones exist.  Every write here therefore goes to a
 fresh folder first and is published only after the Spark job succeeded:
 
-* a dataset addressed by path is written beside its final path and renamed
-  into place; the replaced folder is renamed aside and kept;
+* a dataset addressed by path is a folder of numbered versions.  Readers take the
+  latest one that has the marker which Spark writes last of all, so that one file
+  switches them from the old version to the new one;
 * a catalog table is written to a new versioned folder under its table folder,
   and the view that bears the table's name is turned to it in one catalog call.
 
@@ -47,16 +48,6 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = _fs(spark, src)
-    _, hdst = _fs(spark, dst)
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(hsrc, hdst):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
 def _version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + run_id()
 
@@ -74,16 +65,25 @@ def _write_new(df: DataFrame, path: str, fmt: str, partition_by: list[str] | Non
 
 
 def path_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the dataset at ``path``; on failure the previous dataset stays as it was."""
-    spark = df.sparkSession
-    path = path.rstrip("/")
-    version = _version()
-    staging = f"{path}.staging-{version}"
-    _write_new(df, staging, fmt)
-    if path_exists(spark, path):
-        _rename(spark, path, f"{path}.replaced-{version}")
-    _rename(spark, staging, path)
-    return path
+    """Replace the dataset at ``path`` and return the folder of its new version.
+
+    Until that version is complete, and for good if writing it fails or stops at any
+    point, :func:`read_dataset` gives the previous one.
+    """
+    fs, folder = _fs(df.sparkSession, path)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    last = max((int(n.split("-")[1]) for n in names if n.startswith("version-")), default=0)
+    version = f"{path.rstrip('/')}/version-{last + 1:08d}-{run_id()}"
+    _write_new(df, version, fmt)
+    return version
+
+
+def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The dataset at ``path`` as its last complete write left it."""
+    versions = complete_folders(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of a dataset at {path}")
+    return spark.read.format(fmt).load(versions[-1])
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -142,17 +142,21 @@ def partition_folders(spark: SparkSession, table: str) -> dict[str, str]:
     return {p.spec().head()._1() + "=" + p.spec().head()._2(): p.storage().locationUri().get().toString() for p in parts}
 
 
+def write_version(df: DataFrame, spec: TableSpec, root: str, fmt: str = "parquet") -> str:
+    """Write a new version of a catalog table, columns by name in the spec's order, and return its folder; publishing is up to the caller."""
+    location = new_version_folder(root, spec)
+    write_partitioned(df.select(*spec.names), location, spec.partition_by, fmt)
+    return location
+
+
 def table_overwrite(df: DataFrame, spec: TableSpec, root: str, fmt: str = "parquet") -> DataFrame:
     """Replace a catalog table's rows: write a new version, then publish it.
 
-    Columns are taken by name in the spec's order.  Guards that are part of
-    ``df``'s plan (length limits, required columns) fail the write job, and
-    then nothing is published.
+    Guards that are part of ``df``'s plan (length limits, required columns) fail
+    the write job, and then nothing is published.
     """
     spark = df.sparkSession
-    location = f"{root.rstrip('/')}/{spec.layer}/{spec.name}/v-{_version()}"
-    write_partitioned(df.select(*spec.names), location, spec.partition_by, fmt)
-    publish_table(spark, spec, location, fmt)
+    publish_table(spark, spec, write_version(df, spec, root, fmt), fmt)
     return spark.table(spec.name).select(*spec.names)
 
 

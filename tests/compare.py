@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-SOURCE_TABLES = ("riders", "stations", "trips", "payments", "trip_archives")
+SOURCE_TABLES = ("riders", "stations", "trips", "payments", "trip_archives", "kiosk_accounts")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

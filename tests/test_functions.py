@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ridelake.functions.keys import age_years, date_of_key, floor_div, time_key, time_parts, weekday_code
+from ridelake.functions.keys import age_years, date_of_key, duration_seconds, floor_div, time_key, time_parts, weekday_code
 from ridelake.functions.parse import (
     day_first_minute,
     iso_date,
@@ -52,6 +52,18 @@ def test_day_first_minute_and_timestamps(spark):
     assert (r.tk, r.t0, r.t1, r.t2) == (58440, 16, 14, 0)
 
 
+def test_a_final_line_break_is_malformed(spark):
+    for end in ("\n", "\r", "\r\n", "\u2028"):
+        day, seconds = day_first_minute(F.lit("29/02/2020 23:59" + end))
+        assert tuple(one(spark, to_int(F.lit("7" + end)), iso_date(F.lit("2020-02-29" + end)), day, seconds)) == (None,) * 4
+
+
+def test_a_duration_of_a_century_is_null(spark):
+    late = duration_seconds(F.lit(dt.date(2021, 1, 1)), F.lit(0), F.lit(dt.date(2121, 1, 1)), F.lit(0))
+    day = duration_seconds(F.lit(dt.date(2021, 1, 1)), F.lit(0), F.lit(dt.date(2021, 1, 2)), F.lit(60))
+    assert tuple(one(spark, late, day)) == (None, 86460)
+
+
 def test_keys_ages_and_floor_division(spark):
     r = one(spark, date_of_key(F.lit(1613088000)).alias("a"), weekday_code(F.lit(dt.date(2021, 2, 14))).alias("b"),
             age_years(F.lit(dt.date(2000, 3, 1)), F.lit(dt.date(2001, 3, 1))).alias("c"),

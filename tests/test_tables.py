@@ -11,7 +11,7 @@ from ridelake.operators.contracts import enforce_varchar
 from ridelake.operators.star import Star
 from ridelake.plans.pipeline import publish_gold
 from ridelake.sources.landing import csv_scan
-from ridelake.sources.tables import path_overwrite, table_overwrite
+from ridelake.sources.tables import path_overwrite, read_dataset, table_overwrite
 from ridelake.specs import ENTITY_COLUMNS, silver_spec
 from tests.conftest import data_dir
 
@@ -35,13 +35,34 @@ def test_overlong_value_fails_and_previous_table_stays(spark, scratch):
 
 def test_failed_path_overwrite_keeps_dataset(spark, scratch):
     path = os.path.join(scratch, "ds-" + uuid.uuid4().hex[:8])
+    with pytest.raises(FileNotFoundError):
+        read_dataset(spark, path)
     path_overwrite(spark.range(3), path)
     failing = spark.range(5).selectExpr("raise_error('boom') AS id")
     with pytest.raises(Exception, match="boom"):
         path_overwrite(failing, path)
-    assert spark.read.parquet(path).count() == 3
+    assert read_dataset(spark, path).count() == 3
     path_overwrite(spark.range(7), path)
-    assert spark.read.parquet(path).count() == 7
+    assert read_dataset(spark, path).count() == 7
+
+
+@pytest.mark.parametrize("marked", ["true", "false"])
+def test_only_the_last_file_of_a_write_switches_readers(spark, scratch, marked):
+    """A writer that stops just before its marker has changed nothing; one that stops after it has changed all."""
+    path = os.path.join(scratch, "ds-" + uuid.uuid4().hex[:8])
+    path_overwrite(spark.range(3), path)
+    reader = read_dataset(spark, path)
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
+    try:
+        written = path_overwrite(spark.range(7), path)
+    finally:
+        settings.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert os.path.exists(f"{written}/_SUCCESS") == (marked == "true")
+    assert read_dataset(spark, path).count() == (7 if marked == "true" else 3)
+    assert reader.count() == 3
+    path_overwrite(spark.range(9), path)
+    assert read_dataset(spark, path).count() == 9
 
 
 def test_csv_rows_are_padded_or_cut(spark, scratch):
