@@ -17,6 +17,9 @@ PASSAGE = 64
 STEP = 12
 """Words from one passage's start to the next: a quote of 52 words, four fifths of a passage, then lies whole in one."""
 
+SHORT = 8
+"""Items of fewer words are too short to tell by words in order, which unrelated texts hold as well."""
+
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else 0x20 for b in range(256))
 """Byte table that leaves digits, lower-case letters and all bytes above ASCII, and blanks the rest."""
 
@@ -58,9 +61,9 @@ def common_words(left: list[bytes], right: list[bytes]) -> int:
     return len(left) - state.bit_count()
 
 
-def holds(region: list[bytes], answer: list[bytes]) -> bool:
-    """Whether the answer's words stand one after another in the region."""
-    return b" %b " % b" ".join(answer) in b" %b " % b" ".join(region)
+def holds(region: list[bytes], words: list[bytes]) -> bool:
+    """Whether the words stand one after another in the region."""
+    return b" %b " % b" ".join(words) in b" %b " % b" ".join(region)
 
 
 def right_basis(passages: DataFrame, n_terms: int, rank: int, rounds: int = 2) -> np.ndarray:
@@ -105,7 +108,7 @@ def find_leaks(
     ``rank`` dimensions.  A pair is a leak if what the two share has a cosine of at least
     ``similarity`` with the item's passage, and
     the item's words occur there in order to ``overlap``, or to ``paraphrase`` with the
-    answer word for word.  Items of under 8 words must occur whole.
+    answer word for word.  Items of under 8 words must occur word for word.
 
     The benchmark is searched in blocks of ``block`` passages, so its size bounds neither
     memory nor what is sent to the tasks.  A block never has more passages than ``rank``,
@@ -166,8 +169,12 @@ def search(texts: DataFrame, passages: list[Passage], rank: int, similarity: flo
         for w, i in zip(*np.nonzero(windows @ items >= similarity**2)):
             p = passages[i]
             region = words[max(w - 1, 0) * half : (w + 3) * half]
+            if len(p.words) < SHORT:
+                if holds(region, p.words):
+                    best[p.item] = 1.0
+                continue
             share = common_words(p.words, region) / len(p.words)
-            if share >= (overlap if len(p.words) >= 8 else 1.0) or share >= paraphrase and len(p.words) >= 8 and p.answer and holds(region, p.answer):
+            if share >= overlap or share >= paraphrase and p.answer and holds(region, p.answer):
                 best[p.item] = max(best.get(p.item, 0.0), share)
         return best
 
