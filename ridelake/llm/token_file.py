@@ -109,7 +109,7 @@ class ByteLevelIds:
         self.bytes_as_letters = {ord(c): split(c)[0][0] for c in plain}
         added = [re.escape(t.content) for t in self.encoder.get_added_tokens_decoder().values()]
         self.added = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True)) or '(?!)'})")
-        self.ids = ChunkIds(self.encode, keep=True)
+        self.ids = ChunkIds(self.encode, limit=900_000, keep=True)
 
     def encode(self, chunk: str) -> list[int]:
         """Ids of a chunk.  Plain words go straight to the tokenizer's merges, which skips its search for places to split."""

@@ -68,6 +68,13 @@ def test_an_item_in_a_third_of_all_texts_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(copies, benchmark).collect()} == {(0, 0), (1, 0)}
 
 
+def test_short_items_must_occur_word_for_word(spark):
+    item = "Where is the old man now?"
+    texts = [f"They asked: where is the OLD man now? {' '.join(invented(50))}", "Where she is, the road is old; a man waits there now.", "where is the old man"]
+    benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    assert [tuple(r) for r in find_leaks(documents(spark, texts), benchmark).collect()] == [(0, 0, 1.0)]
+
+
 def test_more_items_than_dimensions(spark):
     random.seed(6)
     words = invented(150)
