@@ -106,7 +106,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
-    """Every row of ``encoded`` with the text of its ids in ``decoded``; null and empty lists give an empty text."""
+    """Every row of ``encoded`` with the text of its ids in ``decoded``; null and empty lists give an empty text.
+
+    A column that is called ``decoded`` already is replaced; no rows give no rows.
+    """
     with open(model_file, "rb") as f:
         model = f.read()
     passed = [c for c in encoded.columns if c.lower() != "decoded"]
