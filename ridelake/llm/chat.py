@@ -29,19 +29,20 @@ def unescape(text: Column) -> Column:
 
 def training_windows(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
-    span_tokens: int = 512, history_tokens: int = 128, target: str = "assistant", system: str = "system",
+    window_tokens: int = 640, history_tokens: int = 128, target: str = "assistant", system: str = "system",
 ) -> DataFrame:
     """(conv_id, span, formatted, repeated, loss) for windows that cover every turn of every conversation once as new.
 
-    Prefix sums of the turns' tokens cut a conversation into spans of whole turns.  A
-    span has at most ``span_tokens``, unless a single turn is longer; no turn is ever cut.
-    Each window starts with the conversation's opening system turn and the turns
-    that start within ``history_tokens`` before the span; the first ``repeated`` turns of
-    ``formatted`` are such repetitions.  ``loss`` lists (start, length) in characters of the
-    new ``target`` texts, so each is learnt once.
+    Prefix sums of the turns' tokens cut a conversation into spans of whole turns.  Each
+    window starts with the conversation's opening system turn and the turns that start
+    within ``history_tokens`` before the span; the first ``repeated`` turns of ``formatted``
+    are such repetitions.  A window has at most ``window_tokens`` in all, unless one new turn
+    and the system turn are longer by themselves: no turn is ever cut, and history gives way first.
+    ``loss`` lists (start, length) in characters of the new ``target`` texts, so each is learnt once.
 
     Turns go by ``turn``, then role and text, nulls first; repeated rows are turns of
     their own.  Null roles and texts are empty.  All conversations without an id form one.
+    No turns give no windows, and other columns of ``turns`` are left out.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select(
@@ -51,22 +52,27 @@ def training_windows(
     rows = rows.withColumn("pos", F.row_number().over(order)).select("conv_id", "pos", "role", escape(F.col("text")).alias("body"))
     rows = rows.withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(TEXT)))
     rows = rows.withColumn("tokens", F.regexp_count(F.concat("head", "body", F.lit(END)), F.lit(TOKENS)).cast("long"))
-    through = F.sum("tokens").over(Window.partitionBy("conv_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("end", through).withColumn("start", F.col("end") - F.col("tokens"))
-    # A turn that reaches into the next stretch of span_tokens is a span by itself, so the others stay within theirs.
-    crosses = F.expr(f"start div {span_tokens} < (end - 1) div {span_tokens}").cast("long")
-    rows = rows.withColumn("span", F.expr(f"start div {span_tokens}") * 2 + crosses)
+    sofar = Window.partitionBy("conv_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    opens = (F.col("pos") == 1) & (F.col("role") == system)
+    rows = rows.withColumn("end", F.sum("tokens").over(sofar)).withColumn("start", F.col("end") - F.col("tokens"))
+    rows = rows.withColumn("opening", F.sum(F.when(opens, F.col("tokens")).otherwise(0)).over(sofar))
+    rows = rows.withColumn("room", F.greatest(F.lit(window_tokens - history_tokens) - F.col("opening"), F.lit(1)))
+    # A turn that reaches into the next stretch of that room is a span by itself, so the others stay within theirs.
+    rows = rows.withColumn("span", F.expr("start div room * 2 + if(start div room < (end - 1) div room, 1, 0)"))
     recent = Window.partitionBy("conv_id").orderBy("start").rangeBetween(-history_tokens, 0)
     rows = rows.withColumn("since", F.min("pos").over(recent))
-    rows = store(rows.select("conv_id", "span", "pos", "since", "role", "head", "body"), "turns")
-
-    spans = rows.groupBy("conv_id", "span").agg(F.min("pos").alias("first"), F.min("since").alias("since")).where("first > 1")
-    opening = rows.where((F.col("pos") == 1) & (F.col("role") == system)).select("conv_id").withColumn("kept", F.lit(1))
-    spans = spans.join(opening, spans["conv_id"].eqNullSafe(opening["conv_id"]), "left").drop(opening["conv_id"])
-    again = F.when(F.col("since") < F.col("first"), F.sequence("since", F.col("first") - 1)).otherwise(F.array().cast("array<int>"))
-    again = F.array_union(again, F.when(F.col("kept") == 1, F.array(F.lit(1))).otherwise(F.array().cast("array<int>")))
-    again = spans.select(F.col("conv_id").alias("of"), F.col("span").alias("in"), F.explode(again).alias("at"))
-    history = rows.join(again, rows["conv_id"].eqNullSafe(again["of"]) & (rows["pos"] == again["at"]))
+    rows = store(rows.select("conv_id", "span", "pos", "since", "start", "end", "opening", "role", "head", "body"), "turns")
+
+    spans = rows.groupBy("conv_id", "span").agg(
+        F.min("pos").alias("first"), F.min("since").alias("since"), F.max("opening").alias("opening"),
+        (F.min("start") - (F.lit(window_tokens) - F.max("opening") - F.max("end") + F.min("start"))).alias("from"),
+    ).where("first > 1")
+    none = F.array().cast("array<int>")
+    again = F.when(F.col("since") < F.col("first"), F.sequence("since", F.col("first") - 1)).otherwise(none)
+    again = F.array_union(again, F.when(F.col("opening") > 0, F.array(F.lit(1))).otherwise(none))
+    again = spans.select(F.col("conv_id").alias("of"), F.col("span").alias("in"), F.col("opening").alias("system"), "from", F.explode(again).alias("at"))
+    fits = (F.col("start") >= F.col("from")) | (F.col("pos") == 1) & (F.col("system") > 0)
+    history = rows.join(again, rows["conv_id"].eqNullSafe(again["of"]) & (rows["pos"] == again["at"]) & fits)
     parts = ["conv_id", "pos", "role", "head", "body"]
     members = rows.select(*parts, "span", F.lit(False).alias("old")).unionByName(
         history.select(*parts, F.col("in").alias("span"), F.lit(True).alias("old"))
