@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PASSAGE = 64
@@ -20,6 +21,9 @@ STEP = 12
 SHORT = 8
 """Items of fewer words are too short to tell by words in order, which unrelated texts hold as well."""
 
+KEPT = 0.95
+"""Share of a passage's squared length that its latent space must keep."""
+
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else 0x20 for b in range(256))
 """Byte table that leaves digits, lower-case letters and all bytes above ASCII, and blanks the rest."""
 
@@ -99,30 +103,30 @@ def right_basis(passages: DataFrame, n_terms: int, rank: int, rounds: int = 2) -
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
     item_text: str = "text", answer: str | None = None, rank: int = 256, similarity: float = 0.6,
-    overlap: float = 0.8, paraphrase: float = 0.6, block: int = 4000,
+    overlap: float = 0.8, paraphrase: float = 0.6, block: int = 2048,
 ) -> DataFrame:
     """(key, item_id, overlap) for each pair of a document and a benchmark item that it contains.
 
     Terms weigh by their rarity among the benchmark's passages, so an item is found however
-    many texts hold it.  Passages of documents and items meet in a latent space of
-    ``rank`` dimensions.  A pair is a leak if what the two share has a cosine of at least
+    many texts hold it.  Passages of documents and items meet in latent spaces of
+    at most ``rank`` dimensions.  A pair is a leak if what the two share has a cosine of at least
     ``similarity`` with the item's passage, and
     the item's words occur there in order to ``overlap``, or to ``paraphrase`` with the
     answer word for word.  Items of under 8 words must occur word for word.
 
-    The benchmark is searched in blocks of ``block`` passages, so its size bounds neither
-    memory nor what is sent to the tasks.  A block never has more passages than ``rank``,
-    as the space would then lose part of them.  Null and empty texts hold and match nothing;
-    rows that repeat a key are searched together, repeated items too.
+    The documents are read once for every ``block`` passages of the benchmark, so its size
+    bounds neither memory nor what is sent to the tasks.  Null and empty texts hold and match
+    nothing; rows that repeat a key are searched together, repeated items too.  No documents or
+    no items give no pairs, and other columns are left out.
     """
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("binary").alias("text"))
     columns = [F.col(f"`{item}`").cast("long"), F.col(f"`{item_text}`"), F.col(f"`{answer}`") if answer else F.lit(None).cast("string")]
-    found, waiting, size = None, [], min(block, rank)
+    found, waiting = None, []
     for row in benchmark.select(*columns).dropDuplicates().toLocalIterator():
         waiting += item_passages(*row)
-        while len(waiting) >= size:
-            found = joined(found, search(texts, waiting[:size], rank, similarity, overlap, paraphrase))
-            waiting = waiting[size:]
+        while len(waiting) >= block:
+            found = joined(found, search(texts, waiting[:block], rank, similarity, overlap, paraphrase))
+            waiting = waiting[block:]
     if waiting or found is None:
         found = joined(found, search(texts, waiting, rank, similarity, overlap, paraphrase))
     return found.groupBy("key", "item_id").agg(F.max("overlap").alias("overlap")).withColumnRenamed("key", key)
@@ -132,42 +136,69 @@ def joined(left: DataFrame | None, right: DataFrame) -> DataFrame:
     return right if left is None else left.unionByName(right)
 
 
-def search(texts: DataFrame, passages: list[Passage], rank: int, similarity: float, overlap: float, paraphrase: float) -> DataFrame:
-    """(key, item_id, overlap) for the leaks of one block of benchmark passages."""
-    vocabulary = {w: i for i, w in enumerate(sorted({w for p in passages for w in p.words}))}
-    result = texts.select("key").schema.add("item_id", "long").add("overlap", "double")
-    if not vocabulary:
-        return texts.sparkSession.createDataFrame([], result)
+@dataclass(frozen=True)
+class Space:
+    """A latent space of some benchmark passages, ready to compare texts with them."""
 
-    holders = Counter(vocabulary[w] for p in passages for w in set(p.words))
-    rarity = np.log((len(passages) + 1) / np.array([holders[t] for t in range(len(vocabulary))]))
+    passages: list[Passage]
+    row: np.ndarray
+    """For each term of the vocabulary its row in ``places``, or -1; the last entry stands for all other words."""
+    places: np.ndarray
+    items: np.ndarray
 
+
+def latent_space(spark: SparkSession, passages: list[Passage], vocabulary: dict[bytes, int], rarity: np.ndarray) -> Space:
+    """The space with the fewest dimensions that keep :data:`KEPT` of every passage's squared length.
+
+    Passages of one long item overlap and share dimensions; unrelated items need one each.
+    """
+    used = np.unique([vocabulary[w] for p in passages for w in p.words])
+    row = np.full(len(vocabulary) + 1, -1)
+    row[used] = np.arange(len(used))
     rows, lengths = [], []
     for p in passages:
         terms, n = np.unique([vocabulary[w] for w in p.words], return_counts=True)
         weights = n * rarity[terms]
         lengths.append(np.linalg.norm(weights))
-        rows.append((terms.tolist(), (weights / lengths[-1]).tolist()))
-    table = texts.sparkSession.createDataFrame(rows, "terms array<bigint>, weights array<double>")
-    basis = right_basis(table, len(vocabulary), min(rank, len(rows)))
+        rows.append((row[terms].tolist(), (weights / lengths[-1]).tolist()))
+    table = spark.createDataFrame(rows, "terms array<bigint>, weights array<double>")
+    basis = right_basis(table, len(used), len(rows))
+    latent = np.array([np.asarray(weights) @ basis[terms] for terms, weights in rows])
+    held = np.cumsum(latent**2, axis=1).min(axis=0)
+    size = min(int(np.searchsorted(held, KEPT)) + 1, len(held))
     # A window's product with a column is the share of the passage's squared length that it holds; other words around it don't lower that.
-    items = np.array([np.asarray(w) @ basis[t] / length for (t, w), length in zip(rows, lengths)], np.float32).T
-    places = (basis * rarity[:, None]).astype(np.float32)
+    items = (latent[:, :size] / np.array(lengths)[:, None]).T
+    return Space(passages, row, (basis[:, :size] * rarity[used, None]).astype(np.float32), items.astype(np.float32))
+
+
+def search(texts: DataFrame, passages: list[Passage], rank: int, similarity: float, overlap: float, paraphrase: float) -> DataFrame:
+    """(key, item_id, overlap) for the leaks of one block of benchmark passages, in one pass over the texts."""
+    vocabulary = {w: i for i, w in enumerate(sorted({w for p in passages for w in p.words}))}
+    result = texts.select("key").schema.add("item_id", "long").add("overlap", "double")
+    if not vocabulary:
+        return texts.sparkSession.createDataFrame([], result)
+
+    holders = Counter(vocabulary[w] for p in passages for w in set(p.words))
+    rarity = np.log((len(passages) + 1) / np.array([holders[t] for t in range(len(vocabulary))]))
+    spaces = [latent_space(texts.sparkSession, passages[i : i + rank], vocabulary, rarity) for i in range(0, len(passages), rank)]
     half = PASSAGE // 2
 
+    def candidates(space: Space, terms: np.ndarray) -> Iterator[tuple[int, Passage]]:
+        """Windows of a text, by number, with the passages that they come close to."""
+        rows = space.row[terms]
+        at = np.flatnonzero(rows >= 0)
+        if len(at):
+            halves = np.zeros((len(terms) // half + 2, space.places.shape[1]), np.float32)
+            first = np.flatnonzero(np.diff(at // half, prepend=-1))
+            halves[at[first] // half] = np.add.reduceat(space.places[rows[at]], first, axis=0)
+            for w, i in zip(*np.nonzero((halves[:-1] + halves[1:]) @ space.items >= similarity**2)):
+                yield w, space.passages[i]
+
     def leaks(data: bytes) -> dict[int, float]:
         words = words_of(data)
         terms = np.fromiter((vocabulary.get(w, -1) for w in words), np.int64, len(words))
-        at = np.flatnonzero(terms >= 0)
         best: dict[int, float] = {}
-        if not len(at):
-            return best
-        halves = np.zeros((len(words) // half + 2, places.shape[1]), np.float32)
-        first = np.flatnonzero(np.diff(at // half, prepend=-1))
-        halves[at[first] // half] = np.add.reduceat(places[terms[at]], first, axis=0)
-        windows = halves[:-1] + halves[1:]
-        for w, i in zip(*np.nonzero(windows @ items >= similarity**2)):
-            p = passages[i]
+        for w, p in chain.from_iterable(candidates(space, terms) for space in spaces):
             region = words[max(w - 1, 0) * half : (w + 3) * half]
             if len(p.words) < SHORT:
                 if holds(region, p.words):
