@@ -32,7 +32,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 
 def test_every_turn_is_new_once_and_learnt_once(turns):
-    found = {r.conv_id: r for r in read_windows(training_windows(turns, span_tokens=60, history_tokens=30)).collect()}
+    found = {r.conv_id: r for r in read_windows(training_windows(turns, window_tokens=100, history_tokens=30)).collect()}
     for conv in {t[0] for t in TURNS}:
         own = sorted((t for t in TURNS if t[0] == conv), key=lambda t: (t[1] is not None, t[1] or 0))
         own = [(role or "", text or "") for _, _, role, text in own]
@@ -43,19 +43,27 @@ def test_every_turn_is_new_once_and_learnt_once(turns):
 
 def test_windows_keep_the_budget_the_system_turn_and_some_history(turns):
     tokens = lambda text: len(re.findall(r"\w+|[^\w\s]", text))
-    windows = sorted(training_windows(turns.where("conv_id = 1"), span_tokens=60, history_tokens=30).collect(), key=lambda r: r.span)
+    windows = sorted(training_windows(turns.where("conv_id = 1"), window_tokens=100, history_tokens=30).collect(), key=lambda r: r.span)
     assert len(windows) > 5
     for n, row in enumerate(windows):
         parts = row.formatted.split(END)[:-1]
         assert parts[0].startswith(START + "system")
         new = parts[row.repeated :]
-        assert len(new) == 1 or sum(tokens(p + END) for p in new) <= 60
+        assert tokens(row.formatted) <= 100 or len(new) == 1 and row.repeated == 1
         assert row.repeated >= (n > 0)
         for start, length in row.loss:
             assert row.formatted[start + length :].startswith(END)
     assert any(row.repeated > 1 for row in windows)
 
 
+@pytest.mark.parametrize("window, history", [(100, 30), (60, 60), (40, 5), (700, 128)])
+def test_no_window_exceeds_its_budget_unless_a_turn_does(turns, window, history):
+    tokens = lambda text: len(re.findall(r"\w+|[^\w\s]", text))
+    for row in training_windows(turns, window_tokens=window, history_tokens=history).collect():
+        parts = row.formatted.split(END)[:-1]
+        assert tokens(row.formatted) <= window or len(parts) == 1 or len(parts) == 2 and parts[0].startswith(START + "system")
+
+
 def test_no_turns(turns):
     assert read_windows(training_windows(turns.limit(0))).count() == 0
 

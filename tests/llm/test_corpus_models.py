@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from ridelake.llm import jobs
-from ridelake.llm.decontaminate import common_words, find_leaks, right_basis
+from ridelake.llm.decontaminate import common_words, find_leaks, item_passages, latent_space, right_basis
 from ridelake.llm.nbsvm import score_quality, train_quality
 from tests.conftest import data_dir
 from tests.llm.rows import documents
@@ -85,6 +85,27 @@ def test_more_items_than_dimensions(spark):
     assert found == {(i, i) for i in range(36)}
 
 
+def test_paraphrases_of_many_items(spark):
+    """Texts made up for the test: every tenth word is replaced, every tenth left out, and the answer stays."""
+    random.seed(9)
+    words = invented(4000)
+    items = [random.sample(words, random.randrange(20, 60)) for _ in range(400)]
+    told = [[w if i % 10 else "other" for i, w in enumerate(item[:-3]) if i % 10 != 5] + item[-3:] for item in items]
+    texts = [" ".join(random.sample(words, 60) + p + random.sample(words, 60)) for p in told]
+    clean = [" ".join(random.sample(words, 200)) for _ in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(w[:-3]) + ". " + " ".join(w[-3:])) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts + clean), benchmark, rank=150).collect()}
+    assert len(found) >= 0.95 * len(items) and all(doc == item for doc, item in found)
+
+
+def test_passages_of_one_item_share_dimensions(spark):
+    random.seed(10)
+    passages = item_passages(0, " ".join(invented(1500)), None)
+    vocabulary = {w: i for i, w in enumerate(sorted({w for p in passages for w in p.words}))}
+    space = latent_space(spark, passages, vocabulary, np.ones(len(vocabulary)))
+    assert space.items.shape[0] < 0.9 * len(passages)
+
+
 def test_quotes_from_anywhere_in_a_long_item(spark):
     random.seed(8)
     item = invented(200)

@@ -1,5 +1,7 @@
 """The cleaning pipeline on small tables, stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ridelake.llm import jobs
 from tests.conftest import data_dir
@@ -22,11 +24,15 @@ def test_stages_keep_columns_and_only_remove_documents(spark):
 
 def test_stages_accept_odd_and_missing_rows(spark):
     folder = data_dir("sf0.001")
-    docs = documents(spark).drop("Score", "kept")
+    docs = documents(spark).withColumn(corpus_pipeline.ROW, F.lit("mine"))
     docs = docs.unionByName(docs)
     for rows in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
-            assert stage(spark, rows, folder).count() <= rows.count(), name
+            after = stage(spark, rows, folder)
+            assert after.count() <= rows.count(), name
+            if name != "tokens":
+                assert after.columns == docs.columns
+                assert {(r.Score, r.kept, r[corpus_pipeline.ROW]) for r in after.collect()} <= {("mine",) * 3}, name
     assert corpus_pipeline.drop_near_duplicates(spark, docs, folder).where("doc_id < 2").count() == 1
 
 

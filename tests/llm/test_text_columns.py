@@ -79,6 +79,15 @@ def test_licence_places_match_a_plain_search(spark):
     assert last.permissive and last.labels == "gpl-2.0-only,mit" and last.score == 1
 
 
+@pytest.mark.parametrize("tag, labels", [
+    ("TBD", ""), ("MIT,Apache-2.0", ""), ("MIT OR TBD", ""), ("GPL-2.0+ OR LicenseRef-own.1", "gpl-2.0+,licenseref-own.1"),
+    ("Apache-2.0 WITH LLVM-exception", "apache-2.0"),
+])
+def test_tags_count_only_with_identifiers_of_licences(tag, labels):
+    found = dict(zip((c.split()[0] for c in licenses.COLUMNS.split(", ")), licenses.scan(f"// SPDX-License-Identifier: {tag}\n".encode())))
+    assert found["labels"] == labels and found["score"] == bool(labels) and (found["permissive"] is None) == (not labels)
+
+
 def test_pieces_come_back_exactly(spark):
     encoded = pieces.encode_pieces(documents(spark), MODEL)
     found = by_id(pieces.decode_pieces(encoded, MODEL))
