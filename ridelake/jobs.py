@@ -254,8 +254,8 @@ def gold_not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audited on unguarded gold rows, so that the rows an audit looks for don't stop it."""
-    sources = landing(spark, source_dir)
-    return audits.primary_key_violations(sources, DEFAULT_AS_OF, Star.build(sources, DEFAULT_AS_OF, checked=False))
+    gold = SourceStar(spark, source_dir, LANDING_FORMAT, checked=False)
+    return audits.primary_key_violations(landing(spark, source_dir), DEFAULT_AS_OF, gold)
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:

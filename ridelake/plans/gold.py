@@ -23,8 +23,14 @@ from ridelake.sources.tables import source_state, stored_once
 class SourceStar:
     """The four gold tables that questions read (see :class:`ridelake.operators.star.Star`)."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", as_of: str | dt.date = DEFAULT_AS_OF):
-        self.spark, self.source_dir, self.fmt, self.as_of = spark, source_dir, fmt, as_of
+    def __init__(
+        self, spark: SparkSession, source_dir: str, fmt: str = "parquet", as_of: str | dt.date = DEFAULT_AS_OF, checked: bool = True
+    ):
+        """Without ``checked`` the facts keep rows that lack a required column, for audits to report."""
+        self.spark, self.source_dir, self.fmt, self.as_of, self.checked = spark, source_dir, fmt, as_of, checked
+
+    def _fact(self, name: str) -> str:
+        return name if self.checked else f"unchecked_{name}"
 
     def _stored(self, table: str, build: Callable[..., DataFrame], *entities: str) -> DataFrame:
         states = [source_state(self.spark, entity_path(self.source_dir, e, self.fmt)) for e in entities]
@@ -34,11 +40,13 @@ class SourceStar:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return self._stored("trips", lambda trips, riders: fact_trips(trips, riders, self.as_of), "trips", "riders")
+        build = lambda trips, riders: fact_trips(trips, riders, self.as_of, checked=self.checked)
+        return self._stored(self._fact("trips"), build, "trips", "riders")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._stored("payments", fact_payments, "payments", "riders")
+        build = lambda payments, riders: fact_payments(payments, riders, self.checked)
+        return self._stored(self._fact("payments"), build, "payments", "riders")
 
     @cached_property
     def users(self) -> DataFrame:

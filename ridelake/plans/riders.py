@@ -205,17 +205,16 @@ def account_survival(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-OVERLAP_BUCKET_SECONDS = 3600
+LONG_RIDE_SECONDS = 4 * SECONDS_PER_DAY
 
 
 def overlapping_rides(star: Star) -> DataFrame:
     """Pairs of one user's rides (different trip ids) whose [start, end) spans overlap.
 
-    A range join, not an all-pairs join: each ride is listed under every hour
-    bucket its span touches, candidates meet only inside a (user, bucket), and
-    a pair is kept only in the bucket holding the later start, so it is found
-    exactly once.  Candidate pairs are bounded by the rides one user starts in
-    one hour.
+    A range join, not an all-pairs join: a ride is listed under every hour that its span
+    touches and meets the rides of the same user that start there, so each pair is found
+    once, where the later ride starts.  A ride of more than four days, such as one
+    whose end is wrong, is listed by half-years instead of hours.
     """
     rides = (
         star.trips.where(F.col("total_trip_time_seconds") > 0)
@@ -226,30 +225,22 @@ def overlapping_rides(star: Star) -> DataFrame:
         )
         .distinct()
     )
-    b = OVERLAP_BUCKET_SECONDS
-    bucketed = rides.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.floor(F.col("s") / b), F.floor((F.col("e") - 1) / b))),
-    )
-    a = bucketed.alias("a")
-    o = bucketed.alias("o")
-    pairs = a.join(
-        o,
-        (F.col("a.user_id") == F.col("o.user_id"))
-        & (F.col("a.bucket") == F.col("o.bucket"))
-        & (F.col("a.trip_id") < F.col("o.trip_id"))
-        & (F.col("a.s") < F.col("o.e"))
-        & (F.col("o.s") < F.col("a.e"))
-        & (F.col("a.bucket") == F.floor(F.greatest(F.col("a.s"), F.col("o.s")) / b)),
-        "inner",
-    )
-    return pairs.groupBy(
-        F.col("a.user_id").alias("user_id"), F.col("a.trip_id").alias("trip_id_a"), F.col("o.trip_id").alias("trip_id_b")
-    ).agg(
-        F.max(F.least(F.col("a.e"), F.col("o.e")) - F.greatest(F.col("a.s"), F.col("o.s"))).cast("bigint").alias(
-            "overlap_seconds"
+    is_long = F.col("e") - F.col("s") > LONG_RIDE_SECONDS
+
+    def started_during(spans: DataFrame, bucket: int) -> DataFrame:
+        number = lambda second: F.floor(second / bucket)
+        listed = spans.withColumn("bucket", F.explode(F.sequence(number(F.col("s")), number(F.col("e") - 1)))).alias("a")
+        starts = rides.withColumn("bucket", number(F.col("s"))).alias("o")
+        first = (F.col("a.s") < F.col("o.s")) | (F.col("a.s") == F.col("o.s")) & (F.col("a.trip_id") < F.col("o.trip_id"))
+        within = (F.col("o.s") < F.col("a.e")) & (F.col("a.trip_id") != F.col("o.trip_id"))
+        same = (F.col("a.user_id") == F.col("o.user_id")) & (F.col("a.bucket") == F.col("o.bucket"))
+        return listed.join(starts, same & first & within).select(
+            "a.user_id", F.least("a.trip_id", "o.trip_id").alias("trip_id_a"), F.greatest("a.trip_id", "o.trip_id").alias("trip_id_b"),
+            (F.least("a.e", "o.e") - F.col("o.s")).alias("seconds"),
         )
-    )
+
+    pairs = started_during(rides.where(~is_long), 3600).unionByName(started_during(rides.where(is_long), 183 * SECONDS_PER_DAY))
+    return pairs.groupBy("user_id", "trip_id_a", "trip_id_b").agg(F.max("seconds").cast("bigint").alias("overlap_seconds"))
 
 
 __all__ = [

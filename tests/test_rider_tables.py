@@ -5,6 +5,7 @@ The riders below are made up for the test.
 
 import datetime as dt
 import uuid
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import pandas as pd
 from ridelake import jobs
 from ridelake.operators.learn import rider_segments
 from ridelake.plans.pipeline import landed_rider_extracts
+from ridelake.plans.riders import overlapping_rides
 from ridelake.operators.star import rider_history
 from tests.conftest import data_dir
 
@@ -90,3 +92,21 @@ def test_public_release_keeps_every_trip_and_no_rider(spark, scratch):
     trips = pd.read_parquet(f"{folder}/trips.parquet")
     assert {r.trip_id for r in released.select("trip_id").distinct().collect()} == set(trips.trip_id[trips.rider_id.isin(known)])
     assert not any(word in c for c in released.columns for word in ("rider_", "user", "birth", "age", "first", "second"))
+
+
+def test_overlaps_of_short_and_endless_rides_match_all_pairs(spark):
+    """The rides are made up; some have ends that are days or decades off."""
+    random = np.random.default_rng(2)
+    rides = []
+    for i in range(300):
+        start = int(random.integers(0, 40 * 86400)) // 60 * 60
+        rides.append((int(random.integers(0, 3)), f"T{i % 290:03}", start, start + int(random.choice([60, 3600, 90000, 5 * 86400, 60 * 365 * 86400]))))
+    rows = [(u, t, s // 86400 * 86400, s % 86400, e // 86400 * 86400, e % 86400, e - s) for u, t, s, e in rides]
+    columns = "user_id int, trip_id string, start_at_date_id bigint, start_at_time_id int, end_at_date_id bigint, end_at_time_id int, total_trip_time_seconds int"
+    expected = {}
+    for u, t, s, e in rides:
+        for v, o, b, d in rides:
+            if u == v and t < o and max(s, b) < min(e, d):
+                expected[u, t, o] = max(expected.get((u, t, o), 0), min(e, d) - max(s, b))
+    found = overlapping_rides(SimpleNamespace(trips=spark.createDataFrame(rows, columns))).collect()
+    assert {tuple(r[:3]): r.overlap_seconds for r in found} == expected and len(found) == len(expected)

@@ -37,9 +37,9 @@ def test_trip_dedup_takes_first_arrivals_that_are_months_late(spark, scratch):
     landing, sink, checkpoint = (fresh(scratch, n) for n in ("trips", "sink", "ckpt"))
     cols = "trip_id string, rideable_type string, start_at string, ended_at string, " \
            "start_station_id string, end_station_id string, rider_id string"
-    # Made-up rides: T1 comes again with a start in the month before, T2 first comes three months late.
-    batches = [[("T1", "01/06/2022 08:00"), ("T3", "30/06/2022 08:00")], [("T1", "28/05/2022 08:00"), ("T2", "01/03/2022 08:00")]]
-    for name, batch in zip("ab", batches):
+    # Made-up rides: T1 comes again with a start in the month before, T3 with an unreadable one, T2 first comes three months late.
+    batches = [[("T1", "01/06/2022 08:00"), ("T3", "30/06/2022 08:00")], [("T1", "28/05/2022 08:00"), ("T2", "01/03/2022 08:00")], [("T3", "soon")]]
+    for name, batch in zip("abc", batches):
         rows = [(trip, "classic_bike", start, start, "S1", "S2", "1") for trip, start in batch]
         spark.createDataFrame(rows, cols).coalesce(1).write.parquet(os.path.join(landing, name))
         stream = entity_stream(spark, landing + "/*", "trips")
