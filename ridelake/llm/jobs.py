@@ -53,10 +53,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text again."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    model = vocabulary("piece_bpe_32k.model")
-    decoded = pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "n_tokens", "piece_ids", same.alias("exact"))
+    return pieces.encode_pieces(docs, vocabulary("piece_bpe_32k.model"), verify=True).drop("text")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

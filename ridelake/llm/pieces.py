@@ -89,20 +89,25 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", verify: bool = False) -> DataFrame:
     """Every row of ``docs`` with the piece ids of its whole text.
 
     The driver reads ``model_file`` (a vocabulary of bounded size) and sends it along
     with the tasks.  The model must have byte pieces, so that every text comes back
-    exactly.  Null and empty texts have no ids; equal texts have equal ids.  Input
+    exactly; with ``verify`` the ids of each text are decoded at once and ``exact`` says
+    whether they gave the text.  Null and empty texts have no ids; equal texts have equal ids.  Input
     columns called like a result column are replaced.
     """
     with open(model_file, "rb") as f:
         model = f.read()
 
-    return add_text_columns(
-        docs, text, COLUMNS, lambda texts: id_lists([pieces(model).encode(t.decode("utf-8", "replace")) for t in texts])
-    )
+    def measure(texts: list[bytes]) -> list[Sequence]:
+        known = pieces(model)
+        plain = [t.decode("utf-8", "replace") for t in texts]
+        ids = [known.encode(t) for t in plain]
+        return [*id_lists(ids), *([[known.decode(memoryview(i).cast("i")) == t for i, t in zip(ids, plain)]] if verify else [])]
+
+    return add_text_columns(docs, text, f"{COLUMNS}, exact boolean" if verify else COLUMNS, measure)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:

@@ -89,10 +89,10 @@ def test_tags_count_only_with_identifiers_of_licences(tag, labels):
 
 
 def test_pieces_come_back_exactly(spark):
-    encoded = pieces.encode_pieces(documents(spark), MODEL)
+    encoded = pieces.encode_pieces(documents(spark), MODEL, verify=True)
     found = by_id(pieces.decode_pieces(encoded, MODEL))
     for i, text in enumerate(TEXTS):
-        assert found[i].decoded == (text or "") and found[i].n_tokens == len(found[i].piece_ids)
+        assert found[i].decoded == (text or "") and found[i].exact and found[i].n_tokens == len(found[i].piece_ids)
     assert found[0].piece_ids == found[1].piece_ids and found[2].piece_ids == found[3].piece_ids == []
 
 
