@@ -9,28 +9,21 @@ birthday or a part of the other text; only these are compared.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ridelake.functions.parse import iso_date
 
 NAME_EDITS, ADDRESS_EDITS = 2, 1
 
 
-@F.pandas_udf(StringType())
-def letters_and_digits(texts: pd.Series) -> pd.Series:
-    """Texts without case, accents, white space and punctuation; NULL if nothing is left."""
-
-    def reduced(text: str | None) -> str | None:
-        decomposed = unicodedata.normalize("NFD", text or "")
-        return "".join(c for c in decomposed if unicodedata.category(c)[0] in "LN").lower() or None
-
-    return texts.map(reduced)
+def letters_and_digits(text: str | Column) -> Column:
+    """A text without case, accents, white space and punctuation; NULL if nothing is left."""
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    return F.nullif(F.lower(F.regexp_replace(decomposed, r"[^\p{L}\p{N}]", "")), F.lit(""))
 
 
 def parts(text: str, edits: int) -> Column:
@@ -42,11 +35,16 @@ def parts(text: str, edits: int) -> Column:
 
 
 def possible_parts(text: str, edits: int) -> Column:
-    """Hashes of all parts that a text at most ``edits`` edits away could share with this one."""
+    """Hashes of the parts of which a text at most ``edits`` edits away shares one with this one.
+
+    Some untouched part has exactly as many edits before it as parts.  So part ``i`` (from 0) has moved by ``i`` places at
+    most, and counted from the end of the texts by ``edits`` - ``i`` at most.
+    """
+    moved = f"greatest(-i, length({text}) - n - {edits} + i), least(i, length({text}) - n + {edits} - i)"
     return F.expr(
         f"array_distinct(flatten(transform(sequence(greatest(1, length({text}) - {edits}), length({text}) + {edits}), n -> flatten("
-        f"transform(sequence(0, {edits}), i -> transform(sequence(greatest(0, n * i div {edits + 1} - {edits}), n * i div {edits + 1} + {edits}),"
-        f" at -> xxhash64(n, i, substring({text}, at + 1, n * (i + 1) div {edits + 1} - n * i div {edits + 1}))))))))"
+        f"transform(sequence(0, {edits}), i -> transform(sequence({moved}), by -> xxhash64(n, i, substring({text},"
+        f" n * i div {edits + 1} + by + 1, n * (i + 1) div {edits + 1} - n * i div {edits + 1}))))))))"
     )
 
 
@@ -67,17 +65,19 @@ def riders_registered_twice(riders: DataFrame, kiosk: DataFrame) -> DataFrame:
     addresses = parts("r.address", ADDRESS_EDITS), possible_parts("k.address", ADDRESS_EDITS)
     births = F.array("r.born"), F.array("k.born")
 
-    def candidates(one: tuple[Column, Column], other: tuple[Column, Column]) -> DataFrame:
+    def close(column: str, edits: int) -> Column:
+        return F.coalesce(F.levenshtein(F.col(f"r.{column}"), F.col(f"k.{column}"), edits) >= 0, F.lit(False)).cast("int")
+
+    agreed = F.coalesce(F.col("r.born") == F.col("k.born"), F.lit(False)).cast("int") + close("name", NAME_EDITS) + close("address", ADDRESS_EDITS)
+
+    def matches(one: tuple[Column, Column], other: tuple[Column, Column]) -> DataFrame:
         sides = []
         for df, a, b in ((ours, one[0], other[0]), (theirs, one[1], other[1])):
             df = df.withColumn("a", F.explode(a))
             sides.append(df.withColumn("b", F.explode(b)))
-        return sides[0].join(sides[1], ["a", "b"]).drop("a", "b")
+        # An account has over a hundred pairs of parts, so its side is far larger than its table and must not be broadcast.
+        pairs = sides[0].join(sides[1].hint("merge"), ["a", "b"])
+        return pairs.select("kiosk_account_id", "rider_id", agreed.alias("agreements")).where("agreements >= 2")
 
-    pairs = reduce(DataFrame.unionByName, [candidates(births, names), candidates(births, addresses), candidates(addresses, names)]).distinct()
-
-    def close(column: str, edits: int) -> Column:
-        return F.coalesce(F.levenshtein(F.col(f"r.{column}"), F.col(f"k.{column}"), edits) >= 0, F.lit(False)).cast("int")
-
-    agreed = F.coalesce(F.col("r.born") == F.col("k.born"), F.lit(False)).cast("int") + close("name", NAME_EDITS) + close("address", ADDRESS_EDITS)
-    return pairs.groupBy("kiosk_account_id", "rider_id").agg(F.max(agreed).alias("agreements")).where("agreements >= 2")
+    found = reduce(DataFrame.unionByName, [matches(births, names), matches(births, addresses), matches(addresses, names)])
+    return found.groupBy("kiosk_account_id", "rider_id").agg(F.max("agreements").alias("agreements"))
