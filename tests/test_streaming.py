@@ -1,6 +1,7 @@
 """Streaming jobs: exactly-once restarts, incremental archive loads and late rows."""
 
 import datetime as dt
+import glob
 import os
 import uuid
 
@@ -129,3 +130,13 @@ def test_gold_stream_takes_part_files_late_rows_and_restarts(spark, scratch):
     landed.trips.where(early).write.mode("append").parquet(f"{source}/trips.parquet")
     found = jobs.streaming_fact_trips(spark, source, root).collect()
     assert sorted(map(str, found)) == sorted(map(str, jobs.star(spark, data_dir("sf0.001")).trips.collect()))
+
+
+def test_small_part_files_share_a_batch(spark, scratch):
+    source, root = fresh(scratch, "landing"), fresh(scratch, "lake")
+    trips = jobs.landing(spark, data_dir("sf0.001")).trips
+    trips.repartition(12).write.parquet(f"{source}/trips.parquet")
+    found = jobs.streaming_station_hourly_starts(spark, source, root)
+    assert found.agg(F.sum("starts")).first()[0] == trips.where("start_station_id IS NOT NULL").count()
+    (commits,) = glob.glob(f"{root}/_stream_checkpoints/*/commits")
+    assert len([name for name in os.listdir(commits) if name.isdigit()]) <= 2  # the rows, and the windows that they close
