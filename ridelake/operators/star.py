@@ -110,7 +110,8 @@ def fact_trips(
     rows = trip_rows(trips, riders, as_of, source_tz)
     if checked:
         rows = enforce_not_null(rows, GOLD_TRIPS)
-    return rows.distinct()
+    # Hardly any rides are equal, so dropping repeats before the shuffle too would only fill the memory of its tasks.
+    return rows.repartition("trip_id", "user_id", "start_at_date_id", "start_at_time_id").distinct()
 
 
 def payment_rows(payments: DataFrame, riders: DataFrame) -> DataFrame:

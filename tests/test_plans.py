@@ -31,3 +31,9 @@ def test_spend_reads_only_payment_and_rider_columns(spark):
     plan = plan_of(spend.spend_by_month(star))
     assert "ReadSchema: struct<rider_id:string>" in plan
     assert "first" not in plan and "address" not in plan
+
+
+def test_equal_trips_are_dropped_after_one_shuffle_only(spark):
+    plan = plan_of(Star.build(jobs.landing(spark, data_dir("sf0.001"))).trips)
+    above, _ = plan.split("REPARTITION_BY_COL")
+    assert above.count("HashAggregate") == 2 and "ENSURE_REQUIREMENTS" not in above
