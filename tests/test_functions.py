@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.keys import age_years, date_of_key, duration_seconds, floor_div, time_key, time_parts, weekday_code
 from ridelake.functions.parse import (
     day_first_minute,
+    day_first_minute_second,
     iso_date,
     pad_seconds,
     parse_date,
@@ -52,6 +53,12 @@ def test_day_first_minute_and_timestamps(spark):
     assert (r.tk, r.t0, r.t1, r.t2) == (58440, 16, 14, 0)
 
 
+def test_epoch_seconds_of_day_first_text(spark):
+    texts = ("29/02/2020 23:59", "29/02/2021 10:00", "01/01/2021 24:00", "01/01/2021 10:60", "1/01/2021 10:00", "01/13/2021 10:00", None)
+    r = one(spark, *[day_first_minute_second(F.lit(t).cast("string")).alias(f"s{i}") for i, t in enumerate(texts)])
+    assert tuple(r) == (1583020740, None, None, None, None, None, None)
+
+
 def test_a_final_line_break_is_malformed(spark):
     for end in ("\n", "\r", "\r\n", "\u2028"):
         day, seconds = day_first_minute(F.lit("29/02/2020 23:59" + end))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelake import jobs
 from ridelake.streaming import archives as stream_archives
 from ridelake.streaming import trips as stream_trips
-from ridelake.streaming.common import entity_stream, run_until_caught_up
+from ridelake.streaming.common import entity_stream, run_until_caught_up, start_time
 from tests.conftest import data_dir
 from tests.test_archives import LINES, make_zip
 
@@ -92,6 +92,25 @@ def test_late_rows_within_a_week_are_counted(spark, scratch):
     assert got == {("2022-06-10 08:00:00", 3), ("2022-06-05 17:00:00", 1)}
 
 
+def test_start_texts_are_parsed_once(spark, capsys):
+    trips = entity_stream(spark, data_dir("sf0.001") + "/trips.parque[t]", "trips")
+    stream_trips.with_start(trips.select("rider_id", start_time("start_at").alias("start_ts"))).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+
+
+def test_rides_with_an_unreadable_time_are_in_no_window(spark, scratch):
+    landing, sink, checkpoint = (fresh(scratch, n) for n in ("trips", "sink", "ckpt"))
+    cols = "trip_id string, rideable_type string, start_at string, ended_at string, " \
+           "start_station_id string, end_station_id string, rider_id string"
+    # Made-up rides: only the first has two readable times.
+    times = [("10/06/2022 08:05", "10/06/2022 08:20"), ("10/06/2022 08:05", "later"), ("soon", "10/06/2022 08:20"), (None, None)]
+    rows = [(f"T{i}", "classic_bike", start, end, "S1", "S2", "1") for i, (start, end) in enumerate(times)]
+    spark.createDataFrame(rows, cols).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    run_until_caught_up(stream_trips.start_sliding_ride_time(entity_stream(spark, landing + "/*", "trips"), sink, checkpoint))
+    got = sorted((str(r.window_start), r.rides, r.total_seconds) for r in stream_trips.sliding_ride_time_result(spark, sink, checkpoint).collect())
+    assert got == [(f"2022-06-10 {t}:00", 1, 900) for t in ("07:15", "07:30", "07:45", "08:00")]
+
+
 def test_sessions_split_at_thirty_idle_minutes(spark, scratch):
     landing = fresh(scratch, "trips")
     sink, checkpoint = fresh(scratch, "sink"), fresh(scratch, "ckpt")
