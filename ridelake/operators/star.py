@@ -26,6 +26,9 @@ from ridelake.specs import GOLD_PAYMENTS, GOLD_TRIPS, ENTITY_COLUMNS
 
 DEFAULT_AS_OF = dt.date(2023, 1, 1)
 
+PARTS_PER_SPLIT = 8
+"""Parts in which repeated rides are dropped, for each split of the source; rides take several times their stored size in memory."""
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -111,7 +114,9 @@ def fact_trips(
     if checked:
         rows = enforce_not_null(rows, GOLD_TRIPS)
     # Hardly any rides are equal, so dropping repeats before the shuffle too would only fill the memory of its tasks.
-    return rows.repartition("trip_id", "user_id", "start_at_date_id", "start_at_time_id").distinct()
+    # After it a task holds the rides of its part, so there are more parts for more input.
+    parts = PARTS_PER_SPLIT * trips.rdd.getNumPartitions()
+    return rows.repartition(parts, "trip_id", "user_id", "start_at_date_id", "start_at_time_id").distinct()
 
 
 def payment_rows(payments: DataFrame, riders: DataFrame) -> DataFrame:

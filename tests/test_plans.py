@@ -4,7 +4,7 @@ and read only the columns they need."""
 import pytest
 
 from ridelake import jobs
-from ridelake.operators.star import Star
+from ridelake.operators.star import Star, fact_trips
 from ridelake.plans import spend
 from ridelake.plans.reference_sql import reference_queries
 from tests.conftest import data_dir
@@ -35,5 +35,11 @@ def test_spend_reads_only_payment_and_rider_columns(spark):
 
 def test_equal_trips_are_dropped_after_one_shuffle_only(spark):
     plan = plan_of(Star.build(jobs.landing(spark, data_dir("sf0.001"))).trips)
-    above, _ = plan.split("REPARTITION_BY_COL")
+    above, _ = plan.split("REPARTITION_BY_NUM")
     assert above.count("HashAggregate") == 2 and "ENSURE_REQUIREMENTS" not in above
+
+
+def test_larger_sources_drop_equal_trips_in_more_parts(spark):
+    source = jobs.landing(spark, data_dir("sf0.001"))
+    few, many = (fact_trips(source.trips.repartition(n), source.riders).rdd.getNumPartitions() for n in (2, 6))
+    assert many == 3 * few
