@@ -61,19 +61,23 @@ def station_routes(star: Star, least_rides: int = 5) -> DataFrame:
     ).where(F.col("rides") >= least_rides).drop("rides")
 
 
+LEGS = 1 << 20
+"""A journey is one number, its half seconds times this plus its legs: the smaller the better, and adding a route adds numbers."""
+
+
 def station_travel_times(star: Star) -> DataFrame:
     """The quickest journey between any two stations over one or more routes, with the fewest routes if several are as quick.
 
-    Each round adds one route to those journeys that the last round made quicker, and ends when none was.
+    Each round adds one route to those journeys that the last round made quicker, and ends when none was.  A
+    route that other routes beat is no part of a quickest journey, so later rounds leave it out.
     """
     routes = materialize(station_routes(star))
-    best = routes.select("start", "end", F.struct("seconds", F.lit(1).alias("legs")).alias("best"))
+    best = routes.select("start", "end", ((F.col("seconds") * 2).cast("long") * LEGS + 1).alias("best"))
     newest = best
     while True:
-        onward = routes.select(F.col("start").alias("end"), F.col("end").alias("stop"), F.col("seconds").alias("more"))
+        onward = best.where(F.col("best") % LEGS == 1).select(F.col("start").alias("end"), F.col("end").alias("stop"), F.col("best").alias("more"))
         longer = newest.join(onward, "end").where(F.col("start") != F.col("stop")).select(
-            "start", F.col("stop").alias("end"),
-            F.struct((F.col("best.seconds") + F.col("more")).alias("seconds"), (F.col("best.legs") + 1).alias("legs")).alias("offer"),
+            "start", F.col("stop").alias("end"), (F.col("best") + F.col("more")).alias("offer")
         )
         longer = longer.groupBy("start", "end").agg(F.min("offer").alias("offer"))
         quicker = F.col("offer").isNotNull() & (F.col("best").isNull() | (F.col("offer") < F.col("best")))
@@ -83,5 +87,6 @@ def station_travel_times(star: Star) -> DataFrame:
         if newest.isEmpty():
             return best.join(routes.withColumnRenamed("seconds", "direct"), ["start", "end"], "left").select(
                 F.col("start").alias("from_station_id"), F.col("end").alias("to_station_id"),
-                "best.seconds", "best.legs", F.col("direct").alias("direct_seconds"),
+                (F.shiftright("best", 20) / 2).alias("seconds"), (F.col("best") % LEGS).cast("int").alias("legs"),
+                F.col("direct").alias("direct_seconds"),
             )
