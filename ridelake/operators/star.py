@@ -27,7 +27,12 @@ from ridelake.specs import GOLD_PAYMENTS, GOLD_TRIPS, ENTITY_COLUMNS
 DEFAULT_AS_OF = dt.date(2023, 1, 1)
 
 PARTS_PER_SPLIT = 8
-"""Parts in which repeated rides are dropped, for each split of the source; rides take several times their stored size in memory."""
+"""Parts in which rides are compared, for each split of the source; rides take several times their stored size in memory."""
+
+
+def parts_for(source: DataFrame) -> int:
+    """Shuffle partitions for the rows of a stored table: more for more input, so that a task's share stays the same."""
+    return PARTS_PER_SPLIT * source.rdd.getNumPartitions()
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,8 @@ def trip_rows(
 
     Each trip pairs with every distinct (rider_id, birth date) of its rider.
     """
-    return convert_trips(trips.join(rider_keys(riders), "rider_id", "inner"), as_of, source_tz)
+    # The riders are the small side: with them in a hash table, the rides need not be sorted, however many there are.
+    return convert_trips(trips.join(rider_keys(riders).hint("shuffle_hash"), "rider_id", "inner"), as_of, source_tz)
 
 
 def convert_trips(trips: DataFrame, as_of: str | dt.date | None = None, source_tz: str | None = None, *kept: str) -> DataFrame:
@@ -115,8 +121,7 @@ def fact_trips(
         rows = enforce_not_null(rows, GOLD_TRIPS)
     # Hardly any rides are equal, so dropping repeats before the shuffle too would only fill the memory of its tasks.
     # After it a task holds the rides of its part, so there are more parts for more input.
-    parts = PARTS_PER_SPLIT * trips.rdd.getNumPartitions()
-    return rows.repartition(parts, "trip_id", "user_id", "start_at_date_id", "start_at_time_id").distinct()
+    return rows.repartition(parts_for(trips), "trip_id", "user_id", "start_at_date_id", "start_at_time_id").distinct()
 
 
 def payment_rows(payments: DataFrame, riders: DataFrame) -> DataFrame:

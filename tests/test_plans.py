@@ -43,3 +43,14 @@ def test_larger_sources_drop_equal_trips_in_more_parts(spark):
     source = jobs.landing(spark, data_dir("sf0.001"))
     few, many = (fact_trips(source.trips.repartition(n), source.riders).rdd.getNumPartitions() for n in (2, 6))
     assert many == 3 * few
+
+
+def test_rides_meet_many_riders_without_being_sorted(spark):
+    source = jobs.landing(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(fact_trips(source.trips, source.riders))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
