@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.star import Star
+from ridelake.operators.star import Star, parts_for
 from ridelake.plans.stations import station_positions
 
-TIME_LEVELS = {"minute": 60, "hour": 3600, "day": 86400, "month": None}
-"""Levels of the start time from fine to coarse, with their seconds."""
+TIME_LEVELS = ("minute", "hour", "day", "month")
+"""Levels of the start time from fine to coarse."""
 
 PLACE_LEVELS = {"station": None, "hundredth": 100, "tenth": 10, "none": None}
 """Levels of the start station from fine to coarse, with the parts of a degree."""
@@ -30,29 +30,30 @@ def release_reidentification_risk(star: Star, least_riders: int = 5, most_expose
 
     Rides that share their coarsened start time, place and bike type are one group.  The
     chosen way leaves at most ``most_exposed`` of the rides exposed, with as many groups as possible.
-    Riders of a group are counted from one row per group and rider, so no group is gathered in one place.
+
+    All groups of a day lie within the rides of that day and bike type, and those of a month are made of them.  So rides are
+    shuffled once, and each level of time is summed up from the finer one.  A group needs to
+    know no more than ``least_riders`` of its riders, and it carries the results of the finer groups in it.
     """
-    start = F.col("start_at_date_id") + F.col("start_at_time_id")
-    month = F.unix_date(F.trunc(F.date_from_unix_date(F.floor(F.col("start") / 86400).cast("int")), "month")).cast("long") * 86400
-    rides = star.trips.groupBy("user_id", "rideable_type", "start_station_id", (start - start % 60).alias("start")).agg(F.count("*").alias("rides"))
+    minute = F.floor((F.col("start_at_date_id") + F.col("start_at_time_id")) / 60)
+    rides = star.trips.select("user_id", "rideable_type", "start_station_id", minute.alias("minute"), F.floor(minute / 1440).cast("int").alias("day"))
     placed = rides.join(station_positions(star).withColumnRenamed("station_id", "start_station_id"), "start_station_id", "left")
-
-    times = [
-        F.struct(F.lit(i).alias("t"), (F.col("start") - F.col("start") % unit if unit else month).alias("time"))
-        for i, unit in enumerate(TIME_LEVELS.values())
-    ]
     places = [F.struct(F.lit(i).alias("p"), place.alias("place")) for i, place in enumerate(map(coarse_place, PLACE_LEVELS))]
+    dealt = placed.repartition(parts_for(star.trips), "rideable_type", "day")
+    groups = dealt.select("user_id", "rideable_type", "day", "minute", F.inline(F.array(*places)))
 
-    levels = placed.select("user_id", "rideable_type", "rides", F.explode(F.array(*times)).alias("a"), F.array(*places).alias("places"))
-    levels = levels.select("user_id", "rideable_type", "rides", "a.*", F.explode("places").alias("b")).select("*", "b.*").drop("b")
-    group = ["t", "p", "time", "place", "rideable_type"]
-    groups = levels.groupBy(*group, "user_id").agg(F.sum("rides").alias("rides")).groupBy(*group).agg(
-        F.count("*").alias("riders"), F.sum("rides").alias("rides")
-    )
-    risk = groups.groupBy("t", "p").agg(
-        F.count("*").alias("groups"), F.sum(F.when(F.col("riders") < least_riders, F.col("rides")).otherwise(0)).alias("exposed_rides"),
-        F.sum("rides").alias("rides"),
-    )
+    times = [["day", "minute"], ["day", F.floor(F.col("minute") / 60).alias("minute")], ["day"], [F.trunc(F.date_from_unix_date("day"), "month").alias("day")]]
+    riders, count, found = F.collect_set("user_id"), F.count("*"), []
+    for t, time in enumerate(times):
+        finer = [F.sum(c).alias(c) for c in found]
+        groups = groups.groupBy("p", "place", "rideable_type", *time).agg(riders.alias("riders"), count.alias("rides"), *finer)
+        exposed = F.when(F.size("riders") < least_riders, F.col("rides")).otherwise(0)
+        groups = groups.withColumn("riders", F.slice("riders", 1, least_riders)).withColumns({f"groups{t}": F.lit(1), f"exposed{t}": exposed})
+        riders, count = F.array_distinct(F.flatten(F.collect_set("riders"))), F.sum("rides")
+        found += [f"groups{t}", f"exposed{t}"]
+    totals = groups.groupBy("p").agg(F.sum("rides").alias("rides"), *[F.sum(c).alias(c) for c in found])
+    each = [F.struct(F.lit(t).alias("t"), F.col(f"groups{t}").alias("groups"), F.col(f"exposed{t}").alias("exposed_rides")) for t in range(len(times))]
+    risk = totals.select("p", "rides", F.inline(F.array(*each)))
     names = [(i, j, t, p) for i, t in enumerate(TIME_LEVELS) for j, p in enumerate(PLACE_LEVELS)]
     pairs = star.trips.sparkSession.createDataFrame(names, "t int, p int, time_level string, place_level string")
     risk = pairs.join(risk, ["t", "p"], "left").withColumn("exposed_share", F.coalesce(F.col("exposed_rides") / F.col("rides"), F.lit(0.0)))

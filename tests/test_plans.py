@@ -1,11 +1,14 @@
 """Plan shape: questions stay in built-in JVM expressions, never pair rows blindly,
 and read only the columns they need."""
 
+import re
+
 import pytest
 
 from ridelake import jobs
 from ridelake.operators.star import Star, fact_trips
 from ridelake.plans import spend
+from ridelake.plans.privacy import release_reidentification_risk
 from ridelake.plans.reference_sql import reference_queries
 from tests.conftest import data_dir
 
@@ -54,3 +57,10 @@ def test_rides_meet_many_riders_without_being_sorted(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_reidentification_risk_shuffles_no_riders_of_groups(spark):
+    star = Star.build(jobs.landing(spark, data_dir("sf0.001")))
+    dealt = re.findall(r"hashpartitioning\((.*)\), ", plan_of(release_reidentification_risk(star)))
+    later = [keys for keys in dealt if "place" in keys]
+    assert later and not any("user_id" in keys for keys in later)
