@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import SECONDS_PER_DAY, date_of_key, month_index
-from ridelake.operators.star import DEFAULT_AS_OF, Star, user_profile
+from ridelake.operators.star import DEFAULT_AS_OF, Star, parts_for, user_profile
 from ridelake.plans.rides import membership
 from ridelake.plans.spend import spend_per_user
 
@@ -83,7 +83,8 @@ def _starts(star: Star) -> DataFrame:
 
 def rider_ride_gaps(star: Star) -> DataFrame:
     """Shortest, longest and mean gap between a user's consecutive ride starts."""
-    rides = _starts(star)
+    parts = parts_for(star.trips)
+    rides = _starts(star).repartition(parts, "user_id", "start_at_date_id")
     day = Window.partitionBy("user_id", "start_at_date_id").orderBy("start_s")
     within = rides.withColumn("gap", F.col("start_s") - F.lag("start_s").over(day))
     per_day = within.groupBy("user_id", "start_at_date_id").agg(
@@ -94,7 +95,7 @@ def rider_ride_gaps(star: Star) -> DataFrame:
         F.max("gap").alias("max_gap"),
     )
     across = Window.partitionBy("user_id").orderBy("start_at_date_id")
-    per_day = per_day.withColumn("cross_gap", F.col("first_s") - F.lag("last_s").over(across))
+    per_day = per_day.repartition(parts, "user_id").withColumn("cross_gap", F.col("first_s") - F.lag("last_s").over(across))
     return per_day.groupBy("user_id").agg(
         F.sum("rides").cast("bigint").alias("rides"),
         F.least(F.min("min_gap"), F.min("cross_gap")).cast("bigint").alias("min_gap_seconds"),

@@ -10,6 +10,8 @@ from ridelake.operators.star import Star, fact_trips
 from ridelake.plans import spend
 from ridelake.plans.privacy import release_reidentification_risk
 from ridelake.plans.reference_sql import reference_queries
+from ridelake.plans.riders import rider_ride_gaps
+from ridelake.session import materialize
 from tests.conftest import data_dir
 
 WRITES = {"fact_trips", "fact_payments", "dim_stations", "dim_users", "load_bronze", "load_silver", "full_refresh",
@@ -64,3 +66,10 @@ def test_reidentification_risk_shuffles_no_riders_of_groups(spark):
     dealt = re.findall(r"hashpartitioning\((.*)\), ", plan_of(release_reidentification_risk(star)))
     later = [keys for keys in dealt if "place" in keys]
     assert later and not any("user_id" in keys for keys in later)
+
+
+def test_more_trips_have_their_gaps_found_by_more_tasks(spark):
+    star = Star.build(jobs.landing(spark, data_dir("sf0.001")))
+    trips = materialize(star.trips)
+    few, many = (rider_ride_gaps(replace(star, trips=trips.coalesce(n))).rdd.getNumPartitions() for n in (1, 3))
+    assert many == 3 * few
