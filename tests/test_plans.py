@@ -6,6 +6,7 @@ import re
 import pytest
 
 from ridelake import jobs
+from ridelake.operators.learn import membership_classifier
 from ridelake.operators.star import Star, fact_trips
 from ridelake.plans import spend
 from ridelake.plans.privacy import release_reidentification_risk
@@ -73,3 +74,8 @@ def test_more_trips_have_their_gaps_found_by_more_tasks(spark):
     trips = materialize(star.trips)
     few, many = (rider_ride_gaps(replace(star, trips=trips.coalesce(n))).rdd.getNumPartitions() for n in (1, 3))
     assert many == 3 * few
+
+
+def test_membership_is_learned_from_stored_features(spark):
+    star = Star.build(jobs.landing(spark, data_dir("sf0.001")))
+    assert "HashAggregate" not in plan_of(membership_classifier(star))
