@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.star import Star
+from ridelake.operators.star import Star, parts_for
 from ridelake.session import materialize
 
 
@@ -19,7 +19,8 @@ def day_paths(star: Star) -> DataFrame:
     """(user_id, path): the stations that a rider passes within a day, in order; equal paths of a rider appear once."""
     start, end = F.col("start_at_date_id") + F.col("start_at_time_id"), F.col("end_at_date_id") + F.col("end_at_time_id")
     rides = F.sort_array(F.collect_list(F.struct(start.alias("s"), end.alias("e"), "trip_id", "start_station_id", "end_station_id")))
-    days = star.trips.groupBy("user_id", "start_at_date_id").agg(rides.alias("rides"))
+    trips = star.trips.repartition(parts_for(star.trips), "user_id")
+    days = trips.groupBy("user_id", "start_at_date_id").agg(rides.alias("rides"))
     ends = F.flatten(F.transform("rides", lambda r: F.array(r.start_station_id, r.end_station_id)))
     days = days.select("user_id", F.filter(ends, lambda s: s.isNotNull()).alias("ends"))
     path = F.expr("filter(ends, (s, i) -> i = 0 OR s != ends[greatest(i - 1, 0)])")

@@ -9,6 +9,7 @@ from ridelake import jobs
 from ridelake.operators.learn import membership_classifier
 from ridelake.operators.star import Star, fact_trips
 from ridelake.plans import spend
+from ridelake.plans.network import day_paths
 from ridelake.plans.privacy import release_reidentification_risk
 from ridelake.plans.reference_sql import reference_queries
 from ridelake.plans.riders import rider_ride_gaps
@@ -79,3 +80,10 @@ def test_more_trips_have_their_gaps_found_by_more_tasks(spark):
 def test_membership_is_learned_from_stored_features(spark):
     star = Star.build(jobs.landing(spark, data_dir("sf0.001")))
     assert "HashAggregate" not in plan_of(membership_classifier(star))
+
+
+def test_more_trips_are_put_in_order_by_more_tasks(spark):
+    star = Star.build(jobs.landing(spark, data_dir("sf0.001")))
+    trips = materialize(star.trips)
+    few, many = (day_paths(replace(star, trips=trips.coalesce(n))).rdd.getNumPartitions() for n in (1, 3))
+    assert many == 3 * few
