@@ -60,14 +60,17 @@ def enforce_not_null(df: DataFrame, spec_or_columns: TableSpec | list[str], tabl
     return df.select(*out)
 
 
-def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Key values that are NULL or held by more than one row, with their row counts."""
-    return (
-        df.groupBy(F.col(key).cast("string").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("key_value").isNull() | (F.col("rows") > 1))
-        .select(F.lit(table_name).alias("table_name"), "key_value", "rows")
-    )
+def key_violations(df: DataFrame, key: str, table_name: str, parts: int | None = None) -> DataFrame:
+    """Key values that are NULL or held by more than one row, with their row counts.
+
+    Nearly all keys differ, so a task holds about as many counts as it gets rows; ``parts`` is the number of tasks.
+    """
+    keys = df.select(F.col(key).cast("string").alias("key_value"))
+    missing, given = keys.where(F.col("key_value").isNull()), keys.where(F.col("key_value").isNotNull())
+    if parts:
+        given = given.repartition(parts, "key_value")
+    missing, given = (k.groupBy("key_value").agg(F.count(F.lit(1)).alias("rows")) for k in (missing, given))
+    return missing.unionByName(given.where(F.col("rows") > 1)).select(F.lit(table_name).alias("table_name"), "key_value", "rows")
 
 
 def reference_violations(

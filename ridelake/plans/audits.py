@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.parse import day_first_minute, iso_date, to_int, to_money
 from ridelake.operators.contracts import column_lengths, key_violations, reference_violations
-from ridelake.operators.star import Landing, Star, fact_payments, fact_trips
+from ridelake.operators.star import Landing, Star, fact_payments, fact_trips, parts_for
 from ridelake.specs import ENTITIES, ENTITY_COLUMNS, ENTITY_KEYS, GOLD_PAYMENTS, GOLD_TRIPS
 
 
@@ -135,12 +135,13 @@ def primary_key_violations(landing: Landing, as_of: str | dt.date | None = None,
     from ``landing``.
     """
     gold = star or Star.build(landing, as_of)
-    frames = [key_violations(landing.table(e), ENTITY_KEYS[e], e) for e in ENTITIES]
+    parts = {e: parts_for(landing.table(e)) for e in ENTITIES}
+    frames = [key_violations(landing.table(e), ENTITY_KEYS[e], e, parts[e]) for e in ENTITIES]
     frames += [
-        key_violations(gold.users, "user_id", "gold_users"),
-        key_violations(gold.stations, "station_id", "gold_stations"),
-        key_violations(gold.trips, "trip_id", "gold_trips"),
-        key_violations(gold.payments, "payment_id", "gold_payments"),
+        key_violations(gold.users, "user_id", "gold_users", parts["riders"]),
+        key_violations(gold.stations, "station_id", "gold_stations", parts["stations"]),
+        key_violations(gold.trips, "trip_id", "gold_trips", parts["trips"]),
+        key_violations(gold.payments, "payment_id", "gold_payments", parts["payments"]),
     ]
     return _union(frames)
 

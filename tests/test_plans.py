@@ -9,6 +9,7 @@ from ridelake import jobs
 from ridelake.operators.learn import membership_classifier
 from ridelake.operators.star import Star, fact_trips
 from ridelake.plans import spend
+from ridelake.plans.audits import primary_key_violations
 from ridelake.plans.network import day_paths
 from ridelake.plans.privacy import release_reidentification_risk
 from ridelake.plans.reference_sql import reference_queries
@@ -87,3 +88,9 @@ def test_more_trips_are_put_in_order_by_more_tasks(spark):
     trips = materialize(star.trips)
     few, many = (day_paths(replace(star, trips=trips.coalesce(n))).rdd.getNumPartitions() for n in (1, 3))
     assert many == 3 * few
+
+
+def test_more_keys_are_counted_by_more_tasks(spark):
+    source = jobs.landing(spark, data_dir("sf0.001"))
+    plan = plan_of(primary_key_violations(replace(source, trips=source.trips.repartition(5))))
+    assert re.search(r"hashpartitioning\(key_value#\d+, 40\), REPARTITION_BY_NUM", plan)
