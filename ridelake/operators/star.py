@@ -127,7 +127,7 @@ def fact_trips(
 def payment_rows(payments: DataFrame, riders: DataFrame) -> DataFrame:
     """Typed payments of known riders, before dedup and before the NOT NULL check."""
     known = riders.select("rider_id").where(F.col("rider_id").isNotNull())
-    return convert_payments(payments.join(known, "rider_id", "left_semi"))
+    return convert_payments(payments.join(known.hint("shuffle_hash"), "rider_id", "left_semi"))
 
 
 def convert_payments(payments: DataFrame, *kept: str) -> DataFrame:
@@ -146,7 +146,7 @@ def fact_payments(payments: DataFrame, riders: DataFrame, checked: bool = True)
     rows = payment_rows(payments, riders)
     if checked:
         rows = enforce_not_null(rows, GOLD_PAYMENTS)
-    return rows.distinct()
+    return rows.repartition(parts_for(payments), "payment_id", "user_id", "payment_date_id").distinct()
 
 
 def _limit(entity: str, column: str) -> int:

@@ -7,7 +7,7 @@ import pytest
 
 from ridelake import jobs
 from ridelake.operators.learn import membership_classifier
-from ridelake.operators.star import Star, fact_trips
+from ridelake.operators.star import Star, fact_payments, fact_trips
 from ridelake.plans import spend
 from ridelake.plans.audits import primary_key_violations
 from ridelake.plans.network import day_paths
@@ -94,3 +94,9 @@ def test_more_keys_are_counted_by_more_tasks(spark):
     source = jobs.landing(spark, data_dir("sf0.001"))
     plan = plan_of(primary_key_violations(replace(source, trips=source.trips.repartition(5))))
     assert re.search(r"hashpartitioning\(key_value#\d+, 40\), REPARTITION_BY_NUM", plan)
+
+
+def test_larger_sources_drop_equal_payments_in_more_parts(spark):
+    source = jobs.landing(spark, data_dir("sf0.001"))
+    few, many = (fact_payments(source.payments.repartition(n), source.riders).rdd.getNumPartitions() for n in (2, 6))
+    assert many == 3 * few
