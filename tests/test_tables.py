@@ -11,7 +11,7 @@ from ridelake.operators.contracts import enforce_varchar
 from ridelake.operators.star import Star
 from ridelake.plans.pipeline import publish_gold
 from ridelake.sources.landing import csv_scan
-from ridelake.sources.tables import path_overwrite, read_dataset, table_overwrite
+from ridelake.sources.tables import path_overwrite, read_dataset, table_overwrite, write_partitioned
 from ridelake.specs import ENTITY_COLUMNS, silver_spec
 from tests.conftest import data_dir
 
@@ -146,3 +146,17 @@ def test_a_refused_gold_table_keeps_its_contents_and_stops_no_other(spark, scrat
     assert second["gold_trips"].null_rows == 7 and not second["gold_trips"].published
     assert second["gold_stations"].over_long_rows == second["gold_stations"].row_count
     assert spark.table("gold_trips").count() == before and spark.table("gold_payments").count() == 3
+
+
+def test_a_day_with_many_rows_is_written_by_many_tasks(spark, scratch):
+    path = os.path.join(scratch, "days-" + uuid.uuid4().hex[:8])
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 32).select(F.lit(1).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        write_partitioned(rows, path, ("day",))
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.parquet(path)
+    assert written.count() == 200_000 and len(written.inputFiles()) == 32
