@@ -1,8 +1,7 @@
 """Approximate and sampled answers: distinct riders, duration quantiles, busiest routes
 and a sampled weekday profile.
 
-Sketches are Spark's built-in aggregates (HyperLogLog++ for distinct counts,
-Greenwald-Khanna summaries for quantiles).  Both merge partial sketches
+Distinct riders are estimated with Spark's built-in HyperLogLog++ sketches, which merge
 map-side, so a hot station costs one sketch per partition in the shuffle.
 """
 
@@ -12,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import date_of_key, weekday_code
+from ridelake.operators.quantiles import counted_quantiles
 from ridelake.operators.star import Star
 
 DISTINCT_RSD = 0.01
-QUANTILE_ACCURACY = 10000
 SAMPLE_FRACTION = 0.01
 
 
@@ -29,20 +28,15 @@ def approx_distinct_riders_per_station_month(star: Star, rsd: float = DISTINCT_R
     )
 
 
-def approx_duration_quantiles_per_station(star: Star, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Median, 90th and 99th percentile ride length per start station; each value is an observed duration."""
-    q = F.percentile_approx("total_trip_time_seconds", [0.5, 0.9, 0.99], accuracy)
-    per_station = (
-        star.trips.where(F.col("start_station_id").isNotNull())
-        .groupBy(F.col("start_station_id").alias("station_id"))
-        .agg(F.sum("trip_counter").cast("bigint").alias("rides"), q.alias("_q"))
-    )
-    return per_station.select(
-        "station_id", "rides",
-        F.col("_q")[0].cast("double").alias("p50"),
-        F.col("_q")[1].cast("double").alias("p90"),
-        F.col("_q")[2].cast("double").alias("p99"),
-    )
+def approx_duration_quantiles_per_station(star: Star) -> DataFrame:
+    """Median, 90th and 99th percentile ride length per start station; each value is an observed duration.
+
+    Rides last whole minutes, so a station has few different lengths, and counting them gives the quantiles without an error.
+    """
+    rides = star.trips.where(F.col("start_station_id").isNotNull()).withColumnRenamed("start_station_id", "station_id")
+    seconds = rides.withColumn("seconds", F.col("total_trip_time_seconds").cast("double"))
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return counted_quantiles(seconds, "station_id", "seconds", shares, F.sum("n").alias("rides")).select("station_id", "rides", *shares)
 
 
 def approx_top_routes(star: Star, top: int = 20) -> DataFrame:

@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake import jobs
 from ridelake.functions.keys import calendar_weekday, date_of_key
+from ridelake.operators.quantiles import counted_quantiles
 from ridelake.plans import approx
 from tests.conftest import data_dir
 
@@ -75,3 +77,14 @@ def test_sampled_weekday_within_error(star):
         assert abs(row.est_rides - e["count"]) <= 40 * math.sqrt(e["count"])
         assert abs(row.est_avg_seconds - e["mean"]) <= 4 * e["std"] / math.sqrt(row.sampled)
     assert np.isclose(got["est_rides"].sum() / 100, got["sampled"].sum())
+
+
+def test_quantiles_need_no_summary_for_each_station(spark, star):
+    plan = approx.approx_duration_quantiles_per_station(star)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_quantiles_are_values_of_their_key(spark):
+    rows = spark.createDataFrame([("a", 5)] * 5 + [("a", 7)] * 4 + [("a", 9), ("a", None), (None, 1), ("b", None)], "k string, v int")
+    got = counted_quantiles(rows, "k", "v", {"low": 0.5, "high": 0.9, "most": 0.99}, F.sum("n").alias("rows")).collect()
+    assert {tuple(r) for r in got} == {("a", 5, 7, 9, 11), (None, 1, 1, 1, 1), ("b", None, None, None, 1)}
