@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from ridelake import jobs
-from ridelake.operators.learn import membership_classifier
+from ridelake.operators.learn import membership_classifier, riding_pattern
 from ridelake.operators.star import Star, fact_payments, fact_trips
 from ridelake.plans import spend
 from ridelake.plans.audits import primary_key_violations
@@ -101,3 +101,9 @@ def test_larger_sources_drop_equal_payments_in_more_parts(spark):
     source = jobs.landing(spark, data_dir("sf0.001"))
     few, many = (fact_payments(source.payments.repartition(n), source.riders).rdd.getNumPartitions() for n in (2, 6))
     assert many == 3 * few
+
+
+def test_riders_are_summed_up_after_the_shuffle_only(spark):
+    plan = plan_of(riding_pattern(jobs.star(spark, data_dir("sf0.001"))))
+    above, below = plan.split("REPARTITION_BY_NUM")
+    assert "HashAggregate" in above and "ENSURE_REQUIREMENTS" not in above and "Aggregate" not in below
